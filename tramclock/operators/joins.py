@@ -1,0 +1,24 @@
+"""Dimension joins with a size-checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions are broadcast only when they provably hold at most this many rows; beyond it the join
+# falls back to a shuffle join chosen by the planner (and adaptive execution).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when the DataFrame holds at most max_rows rows; reads at most max_rows + 1 of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(
+    facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left", max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Join a fact-sized DataFrame to a dimension, broadcasting the dimension when its size is bounded."""
+    if has_at_most(dimension, max_rows):
+        dimension = F.broadcast(dimension)
+    return facts.join(dimension, on, how)
