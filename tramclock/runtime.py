@@ -1,11 +1,13 @@
 """Where jobs keep their outputs and how they cut lineage.
 
-Jobs write into the shared folder the cluster names in ``spark.checkpoint.dir``. The setting is read
-from the session; the library never invents a machine-local folder.
+Jobs write into the shared folder the cluster names in ``spark.checkpoint.dir``, read from the session.
+Only a local-mode session (one machine, no cluster) without the setting gets a fresh scratch folder;
+on a cluster an unset folder is an error, never a machine-local fallback.
 """
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -22,9 +24,13 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for their tables and checkpoints"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs need a shared folder for their tables and checkpoints"
+            )
+        path = tempfile.mkdtemp(prefix="tramclock-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
