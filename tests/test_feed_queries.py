@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.conftest import assert_same, duck
@@ -29,5 +31,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf001, query, sql):
-    assert_same(query(spark, sf001), duck(sf001), sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, query, sql, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(query(spark, folder), duck(folder), sql)
