@@ -1,7 +1,8 @@
 """Table versions and catalog switching.
 
-A job never overwrites a path it reads: it writes a new version folder, then points the catalog table
-at it with ``ALTER TABLE ... SET LOCATION``, a single metadata change that readers see at once.
+A job never overwrites a path it reads. A table replaced as a whole is written as a new version folder
+and its catalog name (a view) is switched to it. A table updated part by part is a partitioned catalog
+table: the touched partitions are written to a new folder and each is pointed at its new location.
 """
 
 from __future__ import annotations
@@ -34,12 +35,12 @@ def _quote(name: str) -> str:
 
 
 def point_table(spark: SparkSession, table: str, path: str) -> None:
-    """Create a catalog table over a folder, or switch an existing one to a new folder."""
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{path}'")
-    else:
-        spark.sql(f"CREATE TABLE {_quote(table)} USING parquet LOCATION '{path}'")
-    spark.catalog.refreshTable(table)
+    """Point a catalog name at a complete table version, partitioned or not.
+
+    The name is a view over the version folder; replacing the view is one catalog change, so readers
+    move from the old version to the new one at once, and partitions are discovered from the folder.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(table)} AS SELECT * FROM parquet.`{path}`")
 
 
 def add_partitions(spark: SparkSession, table: str, specs: Iterable[dict[str, object]]) -> None:
@@ -61,3 +62,74 @@ def register_partitioned(spark: SparkSession, table: str, path: str, specs: Iter
         spark.sql(f"CREATE TABLE {_quote(table)} USING parquet LOCATION '{path}'")
         spark.catalog.recoverPartitions(table)
     add_partitions(spark, table, specs)
+
+
+def _literal(v: object) -> str:
+    return str(v) if isinstance(v, int) else f"'{v}'"
+
+
+def _spec(cols: Sequence[str], values: Sequence[object]) -> str:
+    return ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(cols, values))
+
+
+def _subdir(cols: Sequence[str], values: Sequence[object]) -> str:
+    return "/".join(f"{c}={v}" for c, v in zip(cols, values))
+
+
+def _create_partitioned(spark: SparkSession, table: str, schema, partition_by: Sequence[str], base: str) -> None:
+    data_cols = ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in partition_by
+    )
+    by_name = {f.name: f for f in schema.fields}
+    part_cols = ", ".join(f"`{c}` {by_name[c].dataType.simpleString()}" for c in partition_by)
+    spark.sql(
+        f"CREATE TABLE {_quote(table)} ({data_cols}, {part_cols}) USING parquet "
+        f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{base}'"
+    )
+
+
+def _attach(spark: SparkSession, table: str, path: str, partition_by: Sequence[str], values: list[tuple]) -> None:
+    for vals in values:
+        spec = _spec(partition_by, vals)
+        location = f"{path}/{_subdir(partition_by, vals)}"
+        spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({spec}) SET LOCATION '{location}'")
+
+
+def _partition_values(spark: SparkSession, path: str, partition_by: Sequence[str]) -> tuple[list[tuple], object]:
+    written = spark.read.parquet(path)
+    return [tuple(r) for r in written.select(*partition_by).distinct().collect()], written.schema
+
+
+def replace_partitions(
+    spark: SparkSession, table: str, root: str, df: DataFrame, partition_by: Sequence[str]
+) -> list[tuple]:
+    """Replace the partitions of a catalog table that ``df`` holds, and only those.
+
+    The rows are written to a new version folder; each touched partition is then pointed at its new
+    folder in the catalog (created first when missing). The old folders are never overwritten, so a
+    job may read a partition and replace it in one step, and readers switch partition by partition.
+    Returns the partition values replaced.
+    """
+    path = version_path(root)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    values, schema = _partition_values(spark, path, partition_by)
+    if not spark.catalog.tableExists(table):
+        _create_partitioned(spark, table, schema, partition_by, f"{root.rstrip('/')}/base")
+    _attach(spark, table, path, partition_by, values)
+    spark.catalog.refreshTable(table)
+    return values
+
+
+def partition_filter(partition_by: Sequence[str], values: Iterable[tuple]):
+    """A filter selecting the given partition values (for partition pruning on a catalog table)."""
+    from pyspark.sql import functions as F
+
+    cond = None
+    for vals in values:
+        one = None
+        for c, v in zip(partition_by, vals):
+            term = F.col(c) == F.lit(v)
+            one = term if one is None else one & term
+        cond = one if cond is None else cond | one
+    return cond if cond is not None else F.lit(False)
