@@ -133,3 +133,35 @@ def report_rollup(totals: DataFrame, locations: DataFrame) -> DataFrame:
     )
     level = F.when(F.col("gid") == 0, "area_line").when(F.col("gid") == 1, "area").otherwise("all")
     return rolled.select(level.alias("level"), "location", "route_id", "waiting_time", "n")
+
+
+def totals_with_longest(facts: DataFrame, *keys: str) -> DataFrame:
+    """Per key: total wait, row count and longest wait."""
+    return facts.groupBy(*keys).agg(
+        F.sum("waiting_time").alias("total"), F.count(F.lit(1)).alias("n"), F.max("waiting_time").alias("longest")
+    )
+
+
+def four_reports_from_totals(totals: DataFrame, locations: DataFrame, routes: DataFrame) -> DataFrame:
+    """The four published reports from stop-and-route totals (total, n, longest) instead of raw facts.
+
+    The per-line mean is sum of totals over sum of counts, which equals the mean over the facts.
+    """
+    null_text = F.lit(None).cast(StringType())
+    line = totals.groupBy("route_id").agg((F.sum("total") / F.sum("n")).alias("waiting_time"))
+    by_line = name_routes(line, routes).select(
+        F.lit(BY_LINE).alias("report"), null_text.alias("location"), "route_name",
+        F.col("waiting_time").cast(DoubleType()).alias("waiting_time"),
+    )
+    by_area = avg_wait_by_area(totals, locations).select(
+        F.lit(BY_AREA).alias("report"), "location", null_text.alias("route_name"),
+        F.col("waiting_time").cast(DoubleType()).alias("waiting_time"),
+    )
+    by_area_line = avg_wait_by_area_line(totals, locations, routes).select(
+        F.lit(BY_AREA_LINE).alias("report"), "location", "route_name",
+        F.col("waiting_time").cast(DoubleType()).alias("waiting_time"),
+    )
+    longest = totals.agg(F.max("longest").cast(DoubleType()).alias("waiting_time")).select(
+        F.lit(LONGEST).alias("report"), null_text.alias("location"), null_text.alias("route_name"), "waiting_time"
+    )
+    return by_line.unionByName(by_area).unionByName(by_area_line).unionByName(longest)

@@ -25,7 +25,7 @@ def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) ->
     path = version_path(root)
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
@@ -89,11 +89,17 @@ def _create_partitioned(spark: SparkSession, table: str, schema, partition_by: S
 
 
 def _attach(spark: SparkSession, table: str, path: str, partition_by: Sequence[str], values: list[tuple]) -> None:
+    existing = {row[0] for row in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()}
+    added = []
     for vals in values:
         spec = _spec(partition_by, vals)
         location = f"{path}/{_subdir(partition_by, vals)}"
-        spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{location}'")
-        spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({spec}) SET LOCATION '{location}'")
+        if _subdir(partition_by, vals) in existing:
+            spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({spec}) SET LOCATION '{location}'")
+        else:
+            added.append(f"PARTITION ({spec}) LOCATION '{location}'")
+    for i in range(0, len(added), 500):
+        spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS " + " ".join(added[i : i + 500]))
 
 
 def _partition_values(spark: SparkSession, path: str, partition_by: Sequence[str]) -> tuple[list[tuple], object]:
@@ -112,7 +118,8 @@ def replace_partitions(
     Returns the partition values replaced.
     """
     path = version_path(root)
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    # Rows of one partition go to one writer task: one file per partition, not one per task.
+    df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     values, schema = _partition_values(spark, path, partition_by)
     if not spark.catalog.tableExists(table):
         _create_partitioned(spark, table, schema, partition_by, f"{root.rstrip('/')}/base")
@@ -122,14 +129,15 @@ def replace_partitions(
 
 
 def partition_filter(partition_by: Sequence[str], values: Iterable[tuple]):
-    """A filter selecting the given partition values (for partition pruning on a catalog table)."""
+    """A filter selecting the given partition values, for partition pruning on a catalog table.
+
+    The partition values are compared as one text key with ``isin``, a single predicate however many
+    partitions a batch touches.
+    """
     from pyspark.sql import functions as F
 
-    cond = None
-    for vals in values:
-        one = None
-        for c, v in zip(partition_by, vals):
-            term = F.col(c) == F.lit(v)
-            one = term if one is None else one & term
-        cond = one if cond is None else cond | one
-    return cond if cond is not None else F.lit(False)
+    keys = sorted({"/".join(str(v) for v in vals) for vals in values})
+    if not keys:
+        return F.lit(False)
+    key = F.concat_ws("/", *[F.col(c).cast("string") for c in partition_by])
+    return key.isin(keys)
