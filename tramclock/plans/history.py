@@ -338,3 +338,10 @@ SELECT 'routes', CAST(route_id AS VARCHAR), count(*),
        (SELECT count(*) FROM (SELECT DISTINCT * FROM routes r2 WHERE r2.route_id = r.route_id))
 FROM routes r GROUP BY route_id HAVING count(*) > 1
 """
+
+
+def wait_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast each route's mean wait by hour of day for the final week."""
+    from tramclock.operators.forecast import wait_forecast as forecast
+
+    return forecast(_facts(spark, tables_dir))
