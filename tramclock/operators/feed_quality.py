@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramclock.functions import int32_from_text, local_date, local_hour
-from tramclock.operators.waits import waits, with_trip_update
+from tramclock.operators.waits import exploded_updates, waits, with_trip_update
 
 
 def _entity_rows(entities: DataFrame) -> DataFrame:
@@ -138,12 +138,11 @@ def headways(entities: DataFrame) -> DataFrame:
 
 def delay_by_route(entities: DataFrame) -> DataFrame:
     """Mean reported arrival delay per route, every stop update counting (position 0 included)."""
-    route = int32_from_text(F.col("trip_update.trip.route_id"))
     rows = (
-        with_trip_update(entities)
-        .select("snapshot_ts", "entity_id", route.alias("route_id"), F.posexplode("trip_update.stop_time_update"))
-        .filter(F.col("route_id").isNotNull() & F.col("col.arrival.delay").isNotNull())
-        .select("snapshot_ts", "entity_id", "pos", "route_id", F.col("col.arrival.delay").alias("delay"))
+        exploded_updates(entities, ["arrival_delay"])
+        .withColumn("route_id", int32_from_text(F.col("route_text")))
+        .filter(F.col("route_id").isNotNull() & F.col("u.arrival_delay").isNotNull())
+        .select("snapshot_ts", "entity_id", "pos", "route_id", F.col("u.arrival_delay").alias("delay"))
         .dropDuplicates(["snapshot_ts", "entity_id", "pos"])
     )
     return rows.groupBy("route_id").agg(F.avg("delay").alias("delay"), F.count(F.lit(1)).alias("n"))
@@ -184,18 +183,11 @@ def prediction_drift(entities: DataFrame) -> DataFrame:
     A prediction is the arrival time of the first array position naming a stop in a trip, per
     snapshot; the final prediction of a trip and stop is the one of its latest snapshot.
     """
-    trip = F.col("trip_update.trip")
     updates = (
-        with_trip_update(entities)
-        .select(
-            "snapshot_ts",
-            trip["trip_id"].alias("trip_id"),
-            int32_from_text(trip["route_id"]).alias("route_id"),
-            F.posexplode("trip_update.stop_time_update"),
-        )
+        exploded_updates(entities, ["stop_id", "arrival_time"], F.col("trip_update.trip.trip_id").alias("trip_id"))
         .select(
-            "snapshot_ts", "trip_id", "route_id", "pos",
-            F.col("col.stop_id").alias("stop_id"), F.col("col.arrival.time").alias("arrival_time"),
+            "snapshot_ts", "trip_id", int32_from_text(F.col("route_text")).alias("route_id"), "pos",
+            F.col("u.stop_id").alias("stop_id"), F.col("u.arrival_time").alias("arrival_time"),
         )
         .filter(
             F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()

@@ -47,21 +47,39 @@ def trip_update_entities(entities: DataFrame) -> DataFrame:
     )
 
 
-def _exploded_updates(entities: DataFrame, *extra: Column) -> DataFrame:
-    """Stop time updates in array order, with their 0-based position; empty arrays give no rows."""
-    return with_trip_update(entities).select(
+# Stop-update fields by the name operators use for them, as paths inside each stop_time_update element.
+UPDATE_FIELDS = {
+    "stop_sequence": "stop_sequence",
+    "stop_id": "stop_id",
+    "arrival_time": "arrival.time",
+    "arrival_delay": "arrival.delay",
+    "departure_time": "departure.time",
+}
+
+
+def exploded_updates(entities: DataFrame, fields: list[str], *extra: Column) -> DataFrame:
+    """Stop time updates in array order with their 0-based position ``pos``; the requested fields are
+    the columns of struct ``u``. Empty or absent arrays give no rows.
+
+    Each field is taken from the array as an array of its own (``stop_time_update.arrival.time``) and
+    the arrays are zipped again, so the Parquet scan reads only those nested fields.
+    """
+    parts = [F.col(f"trip_update.stop_time_update.{UPDATE_FIELDS[f]}").alias(f) for f in fields]
+    narrow = entities.select(
         "snapshot_ts",
         "entity_id",
         F.col("trip_update.trip.route_id").alias("route_text"),
         *extra,
-        F.posexplode("trip_update.stop_time_update").alias("pos", "u"),
+        F.arrays_zip(*parts).alias("updates"),
     )
+    kept = [c for c in narrow.columns if c != "updates"]
+    return narrow.select(*kept, F.posexplode("updates").alias("pos", "u"))
 
 
 def stop_updates(entities: DataFrame) -> DataFrame:
     """One row per stop time update with its array position; route_id stays text."""
     return (
-        _exploded_updates(entities)
+        exploded_updates(entities, ["stop_sequence", "stop_id", "arrival_time", "departure_time"])
         .select(
             "snapshot_ts",
             "entity_id",
@@ -69,8 +87,8 @@ def stop_updates(entities: DataFrame) -> DataFrame:
             F.col("route_text").alias("route_id"),
             F.col("u.stop_sequence").alias("stop_sequence"),
             F.col("u.stop_id").alias("stop_id"),
-            F.col("u.arrival.time").alias("arrival_time"),
-            F.col("u.departure.time").alias("departure_time"),
+            F.col("u.arrival_time").alias("arrival_time"),
+            F.col("u.departure_time").alias("departure_time"),
         )
         .dropDuplicates(["snapshot_ts", "entity_id", "pos"])
     )
@@ -85,11 +103,11 @@ def waits(entities: DataFrame, bounded: bool = True, *extra: Column) -> DataFram
     wait must lie in the accepted range; without it every wait counts, as the older ingest did.
     """
     rows = (
-        _exploded_updates(entities, *extra)
+        exploded_updates(entities, ["stop_id", "arrival_time"], *extra)
         .filter(F.col("pos") >= 1)
         .withColumn("route_id", int32_from_text(F.col("route_text")))
         .filter(F.col("route_id").isNotNull())
-        .withColumn("waiting_time", F.coalesce(F.col("u.arrival.time"), F.lit(0)) - F.col("snapshot_ts"))
+        .withColumn("waiting_time", F.coalesce(F.col("u.arrival_time"), F.lit(0)) - F.col("snapshot_ts"))
     )
     if bounded:
         rows = rows.filter(accepted_wait(F.col("waiting_time")))

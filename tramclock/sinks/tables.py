@@ -14,6 +14,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of one table partition gathered in one writer task (one file per partition, not one per
+    task), over as many tasks as the session's shuffle partitions. The count is explicit so that
+    adaptive execution keeps the writers parallel instead of merging them into one task."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *partition_by)
+
+
 def version_path(root: str) -> str:
     """A new, unique version folder under a table root."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
@@ -25,7 +33,7 @@ def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) ->
     path = version_path(root)
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+        writer = clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
@@ -118,8 +126,7 @@ def replace_partitions(
     Returns the partition values replaced.
     """
     path = version_path(root)
-    # Rows of one partition go to one writer task: one file per partition, not one per task.
-    df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     values, schema = _partition_values(spark, path, partition_by)
     if not spark.catalog.tableExists(table):
         _create_partitioned(spark, table, schema, partition_by, f"{root.rstrip('/')}/base")
