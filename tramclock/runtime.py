@@ -7,6 +7,7 @@ on a cluster an unset folder is an error, never a machine-local fallback.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import time
 import uuid
@@ -45,3 +46,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     there rather than from the start of the plan."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per application), for the few steps that run
+    Python inside tasks: the package is zipped and added with ``addPyFile``."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="tramclock-py-"), "tramclock.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -116,20 +116,27 @@ def _partition_values(spark: SparkSession, path: str, partition_by: Sequence[str
 
 
 def replace_partitions(
-    spark: SparkSession, table: str, root: str, df: DataFrame, partition_by: Sequence[str]
+    spark: SparkSession,
+    table: str,
+    root: str,
+    df: DataFrame,
+    partition_by: Sequence[str],
+    values: list[tuple] | None = None,
 ) -> list[tuple]:
     """Replace the partitions of a catalog table that ``df`` holds, and only those.
 
     The rows are written to a new version folder; each touched partition is then pointed at its new
     folder in the catalog (created first when missing). The old folders are never overwritten, so a
     job may read a partition and replace it in one step, and readers switch partition by partition.
-    Returns the partition values replaced.
+    ``values`` are the partition values ``df`` holds, when the caller knows them (for example the hours
+    a batch touched); otherwise they are read back from the written folder. Returns the values replaced.
     """
     path = version_path(root)
     clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-    values, schema = _partition_values(spark, path, partition_by)
+    if values is None:
+        values, _ = _partition_values(spark, path, partition_by)
     if not spark.catalog.tableExists(table):
-        _create_partitioned(spark, table, schema, partition_by, f"{root.rstrip('/')}/base")
+        _create_partitioned(spark, table, df.schema, partition_by, f"{root.rstrip('/')}/base")
     _attach(spark, table, path, partition_by, values)
     spark.catalog.refreshTable(table)
     return values

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tramclock import schemas
+from tramclock.runtime import ship_package
 
 
 def _member_rows(archive: str, content: bytes, member: str, columns: list[str]) -> list[dict]:
@@ -66,6 +67,7 @@ def read_archive_member(
                 rows.extend(_member_rows(archive, content or b"", member, names))
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     return files.select(F.element_at(F.split("path", "/"), -1).alias("archive"), "content").mapInArrow(unpack, out_schema)
 

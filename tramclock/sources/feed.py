@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tramclock import schemas
+from tramclock.runtime import ship_package
 from tramclock.functions import file_stem_epoch
 
 # Decoder output: the entity columns (landed time as epoch microseconds) and the reject columns.
@@ -145,6 +146,7 @@ def decode_files(files: DataFrame) -> DataFrame:
     Returns the decoder output with ``snapshot_ts`` taken from the file name (never the header clock)
     and ``reject_reason`` null on entity rows.
     """
+    ship_package(files.sparkSession)
     decoded = files.select(
         "file_name", F.unix_micros("landed_ts").alias("landed_us"), "payload"
     ).mapInArrow(_decode_batches, _DECODED)
