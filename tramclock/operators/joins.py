@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Dimensions are broadcast only when they provably hold at most this many rows; beyond it the join
 # falls back to a shuffle join chosen by the planner (and adaptive execution).
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:

@@ -14,12 +14,17 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rows of one table partition gathered in one writer task (one file per partition, not one per
-    task), over as many tasks as the session's shuffle partitions. The count is explicit so that
-    adaptive execution keeps the writers parallel instead of merging them into one task."""
+def clustered(df: DataFrame, partition_by: Sequence[str], spread: Sequence[str] = ()) -> DataFrame:
+    """Rows range-partitioned on the table's partition columns (then ``spread`` columns) over as many
+    writer tasks as the session's shuffle partitions.
+
+    Each task then writes a contiguous run of table partitions, so files per partition stay few; a
+    partition holding a large share of all rows is split over several tasks by the ``spread`` columns
+    instead of landing in one. The task count is explicit, so adaptive execution keeps the writers
+    parallel instead of merging them into one task.
+    """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *partition_by)
+    return df.repartitionByRange(n, *partition_by, *spread)
 
 
 def version_path(root: str) -> str:
@@ -122,6 +127,7 @@ def replace_partitions(
     df: DataFrame,
     partition_by: Sequence[str],
     values: list[tuple] | None = None,
+    spread: Sequence[str] = (),
 ) -> list[tuple]:
     """Replace the partitions of a catalog table that ``df`` holds, and only those.
 
@@ -132,7 +138,7 @@ def replace_partitions(
     a batch touched); otherwise they are read back from the written folder. Returns the values replaced.
     """
     path = version_path(root)
-    clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    clustered(df, partition_by, spread).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     if values is None:
         values, _ = _partition_values(spark, path, partition_by)
     if not spark.catalog.tableExists(table):
