@@ -1,4 +1,4 @@
-"""Feed-entity queries against their reference SQL at sf0.01."""
+"""Feed-entity queries against their expected SQL at sf0.01."""
 
 from __future__ import annotations
 
@@ -32,6 +32,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, query, sql, scale):
+def test_matches_expected_sql(spark, query, sql, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(query(spark, folder), duck(folder), sql)

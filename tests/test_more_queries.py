@@ -1,4 +1,4 @@
-"""Archive changes and reply conflicts against reference SQL; approximate and learned queries against
+"""Archive changes and reply conflicts against expected SQL; approximate and learned queries against
 their acceptance rules."""
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from tramclock.plans import feed, history, landed
 CASES = [
     (landed.static_stop_changes, landed.STATIC_STOP_CHANGES_SQL),
     (landed.geocode_reply_conflicts, landed.GEOCODE_REPLY_CONFLICTS_SQL),
+    (landed.route_name_changes, landed.ROUTE_NAME_CHANGES_SQL),
+    (landed.stop_load_rejects, landed.STOP_LOAD_REJECTS_SQL),
 ]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, query, sql, scale):
+def test_matches_expected_sql(spark, query, sql, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(query(spark, folder), duck(folder), sql)
 

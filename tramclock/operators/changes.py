@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramclock.operators.dimensions import first_line_per, reply_label
+from tramclock.functions import strip_double_quotes
+from tramclock.operators.dimensions import first_line_per, latest_archive, reply_label, with_reply
 from tramclock.operators.joins import join_dimension
 
 
@@ -56,3 +57,36 @@ def geocode_reply_conflicts(responses: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("replies"), F.count_distinct("label").alias("labels"))
         .filter((F.col("replies") >= 2) & (F.col("labels") >= 2))
     )
+
+
+def route_name_changes(static_routes: DataFrame) -> DataFrame:
+    """Routes whose public name differs from the archive before (first line per route id and archive)."""
+    names = first_line_per(
+        static_routes.select("archive", "line_no", "route_id", strip_double_quotes(F.col("route_short_name")).alias("route_name")),
+        "route_id",
+        ("archive",),
+    )
+    order = archive_order(static_routes)
+    current = join_dimension(names, order, "archive", "inner").select("route_id", "archive", "idx", "route_name")
+    before = join_dimension(names, order, "archive", "inner").select(
+        "route_id", (F.col("idx") + 1).alias("idx"), F.col("route_name").alias("old_name")
+    )
+    return (
+        current.join(before, ["route_id", "idx"], "inner")
+        .filter(~F.col("route_name").eqNullSafe(F.col("old_name")))
+        .select("archive", "route_id", "old_name", F.col("route_name").alias("new_name"))
+    )
+
+
+def stop_load_rejects(static_stops: DataFrame, responses: DataFrame) -> DataFrame:
+    """Stops of the latest archive that the geocoded stop file leaves out, with the reason: no stored
+    reply for the coordinate text, or a reply without a usable address. These are the stops to send
+    to the geocoder again."""
+    stops = latest_archive(static_stops).select("line_no", "stop_id", "stop_lat", "stop_lon")
+    joined = with_reply(stops, responses)
+    reason = F.when(F.col("fetched_ts").isNull(), F.lit("no_reply")).when(
+        reply_label(F.col("body")).isNull(), F.lit("no_address")
+    )
+    return joined.select("line_no", "stop_id", "stop_lat", "stop_lon", reason.alias("reason")).filter(
+        F.col("reason").isNotNull()
+    )

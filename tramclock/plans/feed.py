@@ -1,7 +1,7 @@
 """Queries over the archive of decoded feed entities (the ``trip_updates`` table).
 
 Each function takes a session and a table folder and returns a DataFrame; the ``*_SQL`` constants
-state the same result in DuckDB SQL over the same tables, and serve as reference answers in tests.
+state the same result in DuckDB SQL over the same tables, and serve as expected answers in tests.
 """
 
 from __future__ import annotations
@@ -128,7 +128,7 @@ def approx_distinct_trips_by_date(spark: SparkSession, tables_dir: str) -> DataF
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the same tables.
+# Expected results as DuckDB SQL over the same tables.
 
 # Stop time updates of entities with a trip update, with 0-based array position and parsed route.
 _UPDATES_CTE = """

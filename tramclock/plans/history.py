@@ -152,7 +152,7 @@ def dimension_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the same tables.
+# Expected results as DuckDB SQL over the same tables.
 
 _ACCEPTED = "waiting_time > 0 AND waiting_time < 18000"
 _SNAPSHOT_TS = "CAST(regexp_extract(file_name, '^([0-9]+)\\.[A-Za-z]+$', 1) AS BIGINT) - 7200"

@@ -33,6 +33,18 @@ def geocode_reply_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.geocode_reply_conflicts(read_table(spark, tables_dir, "geocode_responses"))
 
 
+def route_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes whose public name changed between consecutive timetable archives."""
+    return changes.route_name_changes(read_table(spark, tables_dir, "static_routes"))
+
+
+def stop_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops of the latest archive left out of the geocoded stop file, with the reason."""
+    return changes.stop_load_rejects(
+        read_table(spark, tables_dir, "static_stops"), read_table(spark, tables_dir, "geocode_responses")
+    )
+
+
 def stop_zone_clustering(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Stops of the latest archive grouped into k compact zones."""
     points = latest_stop_points(read_table(spark, tables_dir, "static_stops"))
@@ -40,7 +52,7 @@ def stop_zone_clustering(spark: SparkSession, tables_dir: str, k: int = 20) -> D
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the same tables.
+# Expected results as DuckDB SQL over the same tables.
 
 STATIC_STOP_CHANGES_SQL = """
 WITH f AS (SELECT * FROM (SELECT archive, stop_id, stop_name, stop_lat, stop_lon,
@@ -76,3 +88,29 @@ l AS (SELECT lat, lon,
 SELECT lat, lon, count(*) AS replies, count(DISTINCT label) AS labels FROM l
 GROUP BY lat, lon HAVING count(*) >= 2 AND count(DISTINCT label) >= 2
 """
+
+ROUTE_NAME_CHANGES_SQL = """
+WITH f AS (SELECT * FROM (SELECT archive, route_id, replace(route_short_name, '"', '') AS route_name,
+                                 row_number() OVER (PARTITION BY archive, route_id ORDER BY line_no) AS rn
+                          FROM static_routes) WHERE rn = 1),
+a AS (SELECT archive, row_number() OVER (ORDER BY archive) AS idx FROM (SELECT DISTINCT archive FROM static_routes)),
+c AS (SELECT f.*, a.idx FROM f JOIN a USING (archive))
+SELECT cur.archive, cur.route_id, prev.route_name AS old_name, cur.route_name AS new_name
+FROM c cur JOIN c prev ON cur.route_id = prev.route_id AND cur.idx = prev.idx + 1
+WHERE cur.route_name IS DISTINCT FROM prev.route_name
+"""
+
+STOP_LOAD_REJECTS_SQL = """
+WITH latest AS (SELECT * FROM static_stops WHERE archive = (SELECT max(archive) FROM static_stops)),
+r AS (SELECT lat, lon, body, fetched_ts FROM (
+        SELECT *, row_number() OVER (PARTITION BY lat, lon ORDER BY fetched_ts DESC, body DESC NULLS LAST) AS rn
+        FROM geocode_responses) WHERE rn = 1),
+j AS (SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc FROM r),
+u AS (SELECT lat, lon, fetched_ts,
+             json_type(doc) = 'OBJECT' AND json_type(doc, '$.address') = 'OBJECT'
+             AND json_array_length(json_keys(doc, '$.address')) > 0 AS usable FROM j)
+SELECT s.line_no, s.stop_id, s.stop_lat, s.stop_lon,
+       CASE WHEN u.fetched_ts IS NULL THEN 'no_reply' ELSE 'no_address' END AS reason
+FROM latest s LEFT JOIN u ON s.stop_lat = u.lat AND s.stop_lon = u.lon
+WHERE u.fetched_ts IS NULL OR u.usable IS NOT TRUE
+"""

@@ -68,7 +68,7 @@ def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the same tables.
+# Expected results as DuckDB SQL over the same tables.
 
 _ROUTING_CASE = """
 CASE WHEN starts_with(key, 'results/') AND ends_with(key, '.csv') THEN
