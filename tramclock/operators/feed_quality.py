@@ -189,14 +189,15 @@ def prediction_drift(entities: DataFrame) -> DataFrame:
             "snapshot_ts", "trip_id", int32_from_text(F.col("route_text")).alias("route_id"), "pos",
             F.col("u.stop_id").alias("stop_id"), F.col("u.arrival_time").alias("arrival_time"),
         )
-        .filter(
-            F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()
-            & F.col("route_id").isNotNull() & F.col("arrival_time").isNotNull()
-        )
+        .filter(F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull() & F.col("route_id").isNotNull())
+    )
+    # The first array position naming the stop is the prediction; without a time it predicts nothing.
+    first = (
+        updates.groupBy("snapshot_ts", "trip_id", "stop_id")
+        .agg(F.min(F.struct("pos", "arrival_time", "route_id")).alias("p"))
+        .select("snapshot_ts", "trip_id", "stop_id", "p.arrival_time", "p.route_id")
+        .filter(F.col("arrival_time").isNotNull())
     )
-    first = updates.groupBy("snapshot_ts", "trip_id", "stop_id").agg(
-        F.min(F.struct("pos", "arrival_time", "route_id")).alias("p")
-    ).select("snapshot_ts", "trip_id", "stop_id", "p.arrival_time", "p.route_id")
     per_pair = Window.partitionBy("trip_id", "stop_id")
     final = F.max(F.struct("snapshot_ts", "arrival_time")).over(per_pair)
     lead = F.col("arrival_time") - F.col("snapshot_ts")

@@ -300,8 +300,9 @@ WITH u AS (
 ),
 p AS (
   SELECT snapshot_ts, trip_id, x.stop_id AS stop_id, min((pos, x.arrival."time", route_id)) AS m
-  FROM u WHERE trip_id IS NOT NULL AND x.stop_id IS NOT NULL AND route_id IS NOT NULL AND x.arrival."time" IS NOT NULL
+  FROM u WHERE trip_id IS NOT NULL AND x.stop_id IS NOT NULL AND route_id IS NOT NULL
   GROUP BY ALL
+  HAVING min((pos, x.arrival."time", route_id))[2] IS NOT NULL
 ),
 q AS (
   SELECT snapshot_ts, trip_id, stop_id, m[2] AS arrival_time, m[3] AS route_id,
