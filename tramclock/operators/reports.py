@@ -100,27 +100,10 @@ def avg_wait_by_hour(facts: DataFrame) -> DataFrame:
 def four_reports(facts: DataFrame, locations: DataFrame, routes: DataFrame) -> DataFrame:
     """The four published reports in one long table (report, location, route_name, waiting_time).
 
-    The stop-and-route totals are computed once and feed both area reports.
+    One aggregate per stop and route (total, count, longest) feeds all four: the facts are scanned and
+    shuffled once, and everything after it runs on the much smaller totals.
     """
-    totals = stop_route_totals(facts)
-    null_text = F.lit(None).cast(StringType())
-
-    def shaped(df: DataFrame, name: str, location: Column, route_name: Column) -> DataFrame:
-        return df.select(
-            F.lit(name).alias("report"),
-            location.alias("location"),
-            route_name.alias("route_name"),
-            F.col("waiting_time").cast(DoubleType()).alias("waiting_time"),
-        )
-
-    return (
-        shaped(avg_wait_by_line(facts, routes), BY_LINE, null_text, F.col("route_name"))
-        .unionByName(shaped(avg_wait_by_area(totals, locations), BY_AREA, F.col("location"), null_text))
-        .unionByName(
-            shaped(avg_wait_by_area_line(totals, locations, routes), BY_AREA_LINE, F.col("location"), F.col("route_name"))
-        )
-        .unionByName(shaped(longest_wait(facts), LONGEST, null_text, null_text))
-    )
+    return four_reports_from_totals(totals_with_longest(facts, "stop_id", "route_id"), locations, routes)
 
 
 def report_rollup(totals: DataFrame, locations: DataFrame) -> DataFrame:

@@ -41,6 +41,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tramclock/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def run_table(run_dir: str, prefix: str) -> str:
+    """A catalog table name unique to one run folder."""
+    return f"{prefix}_{run_dir.rsplit('-', 1)[-1]}"
+
+
 _SHIPPED: set[str] = set()
 
 
