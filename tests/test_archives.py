@@ -70,3 +70,13 @@ def test_routes_csv_round_trip(spark):
     with open(os.path.join(folder, "routes.csv"), "w") as fh:
         fh.write('7,"64"\n8,"N, 1"\n')
     assert sorted(tuple(r) for r in read_routes_csv(spark, folder).collect()) == [(7, "64"), (8, "N, 1")]
+
+
+def test_locations_csv_reads_float_coordinates(spark):
+    from tramclock.sources.dimension_csv import read_locations_csv
+
+    folder = tempfile.mkdtemp(prefix="locations-")
+    with open(os.path.join(folder, "locations.csv"), "w") as fh:
+        fh.write('0701,"Piazza, Nord",43.81,11.2,Centro\n0702,Via,,,\n')
+    rows = sorted(tuple(r) for r in read_locations_csv(spark, folder).collect())
+    assert rows == [("0701", "Piazza, Nord", f32(43.81), f32(11.2), "Centro"), ("0702", "Via", None, None, None)]

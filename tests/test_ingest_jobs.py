@@ -64,3 +64,18 @@ def test_scheduled_reports_skip_snapshots_already_in_history(spark, sf001):
     assert _rows(got) == expected
     published = spark.read.option("header", True).csv(f"{store}/reports/published/average_waiting_by_location.csv")
     assert published.columns == ["location", "waiting_time"]
+
+
+def test_backfill_writes_a_complete_version(spark, sf0001):
+    from tramclock.plans.ingest import backfill_facts
+    from tramclock.sinks.fact_store import read_facts
+
+    entities = spark.read.parquet(os.path.join(sf0001, "trip_updates.parquet"))
+    store = tempfile.mkdtemp(prefix="backfill-")
+    first = backfill_facts(spark, entities, store, "backfill_view")
+    second = backfill_facts(spark, entities, store, "backfill_view")
+    assert first["facts"] != second["facts"]
+    assert _rows(read_facts(spark, first["facts"])) == _rows(read_facts(spark, second["facts"]))
+    assert _rows(spark.table("backfill_view").select(*read_facts(spark, second["facts"]).columns)) == _rows(
+        waits.wait_facts(entities)
+    )

@@ -56,27 +56,6 @@ def point_table(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(table)} AS SELECT * FROM parquet.`{path}`")
 
 
-def add_partitions(spark: SparkSession, table: str, specs: Iterable[dict[str, object]]) -> None:
-    """Register partitions idempotently: an existing partition is left as it is."""
-    clauses = []
-    for spec in specs:
-        parts = ", ".join(
-            f"{k} = {v}" if isinstance(v, int) else f"{k} = '{v}'" for k, v in spec.items()
-        )
-        clauses.append(f"PARTITION ({parts})")
-    if clauses:
-        spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS " + " ".join(clauses))
-    spark.catalog.refreshTable(table)
-
-
-def register_partitioned(spark: SparkSession, table: str, path: str, specs: Iterable[dict[str, object]]) -> None:
-    """Create the catalog table over a partitioned folder if needed, then register new partitions."""
-    if not spark.catalog.tableExists(table):
-        spark.sql(f"CREATE TABLE {_quote(table)} USING parquet LOCATION '{path}'")
-        spark.catalog.recoverPartitions(table)
-    add_partitions(spark, table, specs)
-
-
 def _literal(v: object) -> str:
     return str(v) if isinstance(v, int) else f"'{v}'"
 
