@@ -61,11 +61,10 @@ def read_archive_member(
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = batch.to_pydict()
-            rows: list[dict] = []
-            for archive, content in zip(cols["archive"], cols["content"]):
-                rows.extend(_member_rows(archive, content or b"", member, names))
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+            archives, contents = batch.column("archive"), batch.column("content")
+            for i in range(batch.num_rows):
+                rows = _member_rows(archives[i].as_py(), contents[i].as_py() or b"", member, names)
+                yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)

@@ -130,13 +130,22 @@ def decode_payload(file_name: str, landed_us: int | None, payload: bytes | None)
     ]
 
 
+# Decoded rows are handed back to Spark in batches of about this many entities, so a task holds one
+# bounded batch of Python rows at a time, however many files its input partition carries.
+_ROWS_PER_BATCH = 5000
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(_DECODED)
+    rows: list[dict] = []
     for batch in batches:
-        cols = batch.to_pydict()
-        rows: list[dict] = []
-        for name, landed, payload in zip(cols["file_name"], cols["landed_us"], cols["payload"]):
-            rows.extend(decode_payload(name, landed, payload))
+        names, landed, payloads = batch.column("file_name"), batch.column("landed_us"), batch.column("payload")
+        for i in range(batch.num_rows):
+            rows.extend(decode_payload(names[i].as_py(), landed[i].as_py(), payloads[i].as_py()))
+            if len(rows) >= _ROWS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                rows = []
+    if rows:
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
