@@ -19,7 +19,9 @@ def archive_order(rows: DataFrame) -> DataFrame:
 def static_stop_changes(static_stops: DataFrame) -> DataFrame:
     """Per archive after the first: stops added, removed, moved or renamed since the archive before."""
     firsts = first_line_per(
-        static_stops.select("archive", "line_no", "stop_id", "stop_name", "stop_lat", "stop_lon"), "stop_id", ("archive",)
+        static_stops.select("archive", "line_no", "stop_id", "stop_name", "stop_lat", "stop_lon"),
+        "stop_id",
+        ("archive",),
     )
     order = archive_order(static_stops)
     current = join_dimension(firsts, order, "archive", "inner").select(
@@ -38,11 +40,13 @@ def static_stop_changes(static_stops: DataFrame) -> DataFrame:
     pairs = current.filter(F.col("at") > 1).join(before, ["stop_id", "at"], "full_outer")
     archive = F.coalesce(F.col("archive"), F.col("later_archive"))
     both = F.col("archive").isNotNull() & F.col("later_archive").isNotNull()
+    moved_lat = ~F.col("stop_lat").eqNullSafe(F.col("p_lat"))
+    moved_lon = ~F.col("stop_lon").eqNullSafe(F.col("p_lon"))
     changes = F.array_compact(
         F.array(
             F.when(F.col("later_archive").isNull(), F.lit("added")),
             F.when(F.col("archive").isNull(), F.lit("removed")),
-            F.when(both & (~F.col("stop_lat").eqNullSafe(F.col("p_lat")) | ~F.col("stop_lon").eqNullSafe(F.col("p_lon"))), F.lit("moved")),
+            F.when(both & (moved_lat | moved_lon), F.lit("moved")),
             F.when(both & ~F.col("stop_name").eqNullSafe(F.col("p_name")), F.lit("renamed")),
         )
     )
@@ -62,7 +66,9 @@ def geocode_reply_conflicts(responses: DataFrame) -> DataFrame:
 def route_name_changes(static_routes: DataFrame) -> DataFrame:
     """Routes whose public name differs from the archive before (first line per route id and archive)."""
     names = first_line_per(
-        static_routes.select("archive", "line_no", "route_id", strip_double_quotes(F.col("route_short_name")).alias("route_name")),
+        static_routes.select(
+            "archive", "line_no", "route_id", strip_double_quotes(F.col("route_short_name")).alias("route_name")
+        ),
         "route_id",
         ("archive",),
     )

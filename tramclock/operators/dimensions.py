@@ -52,7 +52,8 @@ def first_line_per(rows: DataFrame, key: str, partition: tuple[str, ...] = ()) -
     """One row per key (within each partition value): the row with the lowest line_no."""
     others = [c for c in rows.columns if c not in (key, "line_no", *partition)]
     picked = rows.groupBy(*partition, key).agg(F.min(F.struct("line_no", *others)).alias("r"))
-    return picked.select(*partition, key, "r.line_no", *[F.col(f"r.{c}").alias(c) for c in others]).select(*rows.columns)
+    flat = picked.select(*partition, key, "r.line_no", *[F.col(f"r.{c}").alias(c) for c in others])
+    return flat.select(*rows.columns)
 
 
 def area_labels(responses: DataFrame) -> DataFrame:
@@ -75,6 +76,7 @@ def area_labels(responses: DataFrame) -> DataFrame:
 
 
 def area_label(suburb: Column, neighbourhood: Column) -> Column:
+    """Suburb when non-empty, else neighbourhood when non-empty, else Non trovato."""
     return F.coalesce(F.nullif(suburb, F.lit("")), F.nullif(neighbourhood, F.lit("")), F.lit(NOT_FOUND))
 
 

@@ -58,4 +58,5 @@ def key_conflicts(dimension: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def dimension_key_conflicts(locations: DataFrame, routes: DataFrame) -> DataFrame:
+    """Duplicate keys of both dimensions in one result (route ids as decimal text)."""
     return key_conflicts(locations, "stop_id", "locations").unionByName(key_conflicts(routes, "route_id", "routes"))

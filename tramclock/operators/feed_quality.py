@@ -172,7 +172,10 @@ def cancelled_trip_share(entities: DataFrame) -> DataFrame:
     )
     return (
         per_trip.groupBy("route_id", "date")
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum(F.coalesce("cancelled", F.lit(0))).cast("bigint").alias("cancelled"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum(F.coalesce("cancelled", F.lit(0))).cast("bigint").alias("cancelled"),
+        )
         .withColumn("share", F.col("cancelled") / F.col("trips"))
     )
 

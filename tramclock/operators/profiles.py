@@ -26,14 +26,17 @@ def with_snapshot_ts(facts: DataFrame, shift_s: int = LOCAL_SHIFT_S) -> DataFram
 
 
 def mean_and_count(facts: DataFrame, *keys: str) -> DataFrame:
+    """Mean wait and row count per key."""
     return facts.groupBy(*keys).agg(F.avg("waiting_time").alias("waiting_time"), F.count(F.lit(1)).alias("n"))
 
 
 def avg_wait_by_route_hour(facts: DataFrame) -> DataFrame:
+    """Mean accepted wait and count per (route_id, folder hour); a null route is its own group."""
     return mean_and_count(accepted(facts), "route_id", "hour")
 
 
 def avg_wait_by_route_date(facts: DataFrame) -> DataFrame:
+    """Mean accepted wait and count per (route_id, folder date); a null route is its own group."""
     return mean_and_count(accepted(facts), "route_id", "date")
 
 
@@ -108,7 +111,10 @@ def longest_waits_top_k(facts: DataFrame, k: int = 10) -> DataFrame:
         .select(F.min("waiting_time")).scalar()
     )
     order = [
-        F.desc("waiting_time"), F.asc_nulls_first("snapshot_ts"), F.asc_nulls_first("stop_id"), F.asc_nulls_first("route_id")
+        F.desc("waiting_time"),
+        F.asc_nulls_first("snapshot_ts"),
+        F.asc_nulls_first("stop_id"),
+        F.asc_nulls_first("route_id"),
     ]
     top = rows.filter(F.col("waiting_time") >= cutoff).distinct().orderBy(*order).limit(k)
     return top.select(

@@ -22,6 +22,7 @@ STAGED_SUFFIX = ".csv"
 
 
 def fires(key: Column) -> Column:
+    """True for keys of staged report files: under results/ and ending in .csv."""
     return key.startswith(STAGED_PREFIX) & key.endswith(STAGED_SUFFIX)
 
 
@@ -36,7 +37,11 @@ def published_name(key: Column) -> Column:
 def report_routing(events: DataFrame) -> DataFrame:
     """Each distinct staged-file event with whether it fires and the public name it maps to."""
     return events.select("bucket", "key", "event_ts").distinct().select(
-        "bucket", "key", "event_ts", fires(F.col("key")).alias("fires"), published_name(F.col("key")).alias("published_name")
+        "bucket",
+        "key",
+        "event_ts",
+        fires(F.col("key")).alias("fires"),
+        published_name(F.col("key")).alias("published_name"),
     )
 
 
@@ -44,5 +49,8 @@ def latest_per_name(events: DataFrame) -> DataFrame:
     """Per public name, the mapped event with the greatest event_ts (then bucket, then key)."""
     routed = report_routing(events).filter(F.col("published_name").isNotNull())
     return routed.groupBy("published_name").agg(F.max(F.struct("event_ts", "bucket", "key")).alias("e")).select(
-        "published_name", F.col("e.bucket").alias("bucket"), F.col("e.key").alias("key"), F.col("e.event_ts").alias("event_ts")
+        "published_name",
+        F.col("e.bucket").alias("bucket"),
+        F.col("e.key").alias("key"),
+        F.col("e.event_ts").alias("event_ts"),
     )

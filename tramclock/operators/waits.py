@@ -118,7 +118,9 @@ def candidate_waits(entities: DataFrame) -> DataFrame:
     """One row per accepted candidate wait, keyed by (snapshot_ts, entity_id, pos)."""
     return (
         waits(entities)
-        .select("snapshot_ts", "entity_id", F.col("pos").cast("int").alias("pos"), "stop_id", "route_id", "waiting_time")
+        .select(
+            "snapshot_ts", "entity_id", F.col("pos").cast("int").alias("pos"), "stop_id", "route_id", "waiting_time"
+        )
         .dropDuplicates(["snapshot_ts", "entity_id", "pos"])
     )
 

@@ -56,7 +56,12 @@ def local_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
         _entities(spark, tables_dir)
         .select("snapshot_ts")
         .distinct()
-        .select("snapshot_ts", local_date(ts).alias("date"), local_hour(ts).alias("hour"), fact_file_name(ts).alias("fact_file"))
+        .select(
+            "snapshot_ts",
+            local_date(ts).alias("date"),
+            local_hour(ts).alias("hour"),
+            fact_file_name(ts).alias("fact_file"),
+        )
     )
 
 

@@ -76,78 +76,97 @@ def report_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def avg_wait_by_route_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean accepted wait and count per route and local hour: each line's time-of-day profile."""
     return profiles.avg_wait_by_route_hour(_facts(spark, tables_dir))
 
 
 def avg_wait_by_route_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean accepted wait and count per route and folder date: each line's daily trend."""
     return profiles.avg_wait_by_route_date(_facts(spark, tables_dir))
 
 
 def rolling_week_wait_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day trailing mean wait per route, for every date on which the route has facts."""
     return profiles.rolling_week_wait_by_route(_facts(spark, tables_dir))
 
 
 def hourly_wait_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each route's hourly mean wait against its previous hour with facts."""
     return profiles.hourly_wait_change(_facts(spark, tables_dir))
 
 
 def peak_hour_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hour of day with the highest mean wait, per route."""
     return profiles.peak_hour_by_route(_facts(spark, tables_dir))
 
 
 def worst_stops_top_k(spark: SparkSession, tables_dir: str, k: int = 20, min_rows: int = 100) -> DataFrame:
+    """The k stops with the highest mean accepted wait among stops with at least min_rows facts."""
     return profiles.worst_stops_top_k(_facts(spark, tables_dir), k, min_rows)
 
 
 def longest_waits_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k longest accepted waits with the stop, route and snapshot where they happened."""
     return profiles.longest_waits_top_k(_facts(spark, tables_dir), k)
 
 
 def stop_rank_within_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense rank of each route's stops by mean accepted wait."""
     return profiles.stop_rank_within_route(_facts(spark, tables_dir))
 
 
 def wait_band_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted waits per route in five-minute bands."""
     return profiles.wait_band_histogram(_facts(spark, tables_dir))
 
 
 def route_service_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route and day: snapshots containing the route and their share of the day's snapshots."""
     return profiles.route_service_presence(_facts(spark, tables_dir))
 
 
 def service_gaps(spark: SparkSession, tables_dir: str, gap_s: int = 3600) -> DataFrame:
+    """Periods longer than gap_s in which a stop and route had no predicted vehicle."""
     return profiles.service_gaps(_facts(spark, tables_dir), gap_s)
 
 
 def avg_wait_by_area_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean accepted wait and count per area and local hour of day."""
     return profiles.avg_wait_by_area_hour(_facts(spark, tables_dir), _locations(spark, tables_dir))
 
 
 def wait_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route-hours whose mean wait is more than three standard deviations from the route's usual level at that hour."""
     return profiles.wait_anomalies(_facts(spark, tables_dir))
 
 
 def approx_wait_quantiles_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of accepted waits per route, in one pass."""
     return profiles.wait_quantiles_by_route(_facts(spark, tables_dir))
 
 
 def approx_distinct_stops_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct stops served by each route."""
     return profiles.distinct_stops_by_route(_facts(spark, tables_dir))
 
 
 def misfiled_fact_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact files stored under a date or hour folder other than the local time in their name."""
     return fact_quality.misfiled_fact_files(_facts(spark, tables_dir))
 
 
 def unknown_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact stops missing from the locations dimension, whose waits pool under a null area."""
     return fact_quality.unknown_keys(_facts(spark, tables_dir), _locations(spark, tables_dir), "stop_id")
 
 
 def unknown_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact routes missing from the route dimension, reported without a name."""
     return fact_quality.unknown_keys(_facts(spark, tables_dir), _routes(spark, tables_dir), "route_id")
 
 
 def dimension_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys listed more than once in the locations or routes dimension, which multiply report rows."""
     return fact_quality.dimension_key_conflicts(_locations(spark, tables_dir), _routes(spark, tables_dir))
 
 

@@ -68,7 +68,8 @@ def read_archive_member(
 
     ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-    return files.select(F.element_at(F.split("path", "/"), -1).alias("archive"), "content").mapInArrow(unpack, out_schema)
+    named = files.select(F.element_at(F.split("path", "/"), -1).alias("archive"), "content")
+    return named.mapInArrow(unpack, out_schema)
 
 
 def read_static_stops(spark: SparkSession, path: str) -> DataFrame:

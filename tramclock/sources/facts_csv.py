@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 
 from tramclock import schemas
 
-_WITH_PARTITIONS = StructType(list(schemas.FACT_CSV.fields) + [schemas.LANDED_FACTS["date"], schemas.LANDED_FACTS["hour"]])
+_WITH_PARTITIONS = StructType(
+    list(schemas.FACT_CSV.fields) + [schemas.LANDED_FACTS["date"], schemas.LANDED_FACTS["hour"]]
+)
 
 
 def read_landed_facts(spark: SparkSession, root: str) -> DataFrame:

@@ -189,7 +189,12 @@ def read_landed_files(spark: SparkSession, path: str, glob: str = "*.pb") -> Dat
 
     The file's modification time stands for its landing time.
     """
-    raw = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+    raw = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(path)
+    )
     return raw.select(
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
         F.col("modificationTime").alias("landed_ts"),
