@@ -127,6 +127,28 @@ def replace_partitions(
     return values
 
 
+def compact_partitions(
+    spark: SparkSession, table: str, root: str, partition_by: Sequence[str], max_files: int = 1
+) -> list[tuple]:
+    """Rewrite the partitions of a catalog table that hold more than ``max_files`` files (left by many
+    small batches) as new folders with few files each; returns the partitions rewritten. Readers
+    switch partition by partition, as for any replacement."""
+    from pyspark.sql import functions as F
+
+    current = spark.table(table)
+    files = (
+        current.select(*partition_by, F.input_file_name().alias("f"))
+        .groupBy(*partition_by)
+        .agg(F.count_distinct("f").alias("files"))
+    )
+    crowded = [tuple(r)[: len(partition_by)] for r in files.filter(F.col("files") > max_files).collect()]
+    if crowded:
+        replace_partitions(
+            spark, table, root, current.filter(partition_filter(partition_by, crowded)), partition_by, values=crowded
+        )
+    return crowded
+
+
 def partition_filter(partition_by: Sequence[str], values: Iterable[tuple]):
     """A filter selecting the given partition values, for partition pruning on a catalog table.
 
