@@ -33,12 +33,12 @@ def version_path(root: str) -> str:
     return f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
+def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = (), spread: Sequence[str] = ()) -> str:
     """Write a DataFrame as a new version of a table; returns the version folder."""
     path = version_path(root)
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+        writer = clustered(df, partition_by, spread).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
