@@ -111,7 +111,11 @@ def decode_payload(file_name: str, landed_us: int | None, payload: bytes | None)
             feed.ParseFromString(data)
             if not feed.IsInitialized():
                 reason = "malformed"
-        except (DecodeError, ValueError, RuntimeError):
+        except DecodeError:
+            reason = "malformed"
+        except Exception:
+            # Any other failure to read the bytes as a feed is a reject too: one bad file must never
+            # fail the files around it.
             reason = "malformed"
     base = {"file_name": file_name, "landed_us": landed_us, "payload_size": len(data)}
     if reason is not None:
