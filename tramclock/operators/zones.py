@@ -27,7 +27,7 @@ def _initial_centres(points: DataFrame, k: int, seed: int) -> list[tuple[float,
     from pyspark.ml.feature import VectorAssembler
 
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-6).fit(vectors)
     return [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
 
 
