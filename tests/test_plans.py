@@ -51,3 +51,14 @@ def test_last_week_prunes_date_partitions(spark, sf001):
 def test_longest_waits_top_k_shuffles_only_candidate_rows(spark, sf001):
     text = plan(history.longest_waits_top_k(spark, sf001))
     assert "TakeOrderedAndProject" in text or "Limit" in text
+
+
+def test_payloads_are_never_shuffled_to_match_file_names(spark, sf001):
+    from tramclock.operators.joins import join_dimension
+
+    landed = spark.read.parquet(os.path.join(sf001, "feed_files.parquet"))
+    seen = landed.select("file_name").limit(2)
+    text = plan(join_dimension(landed, seen, "file_name", "left_anti"))
+    assert "BroadcastHashJoin" in text
+    shuffled = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert not shuffled
