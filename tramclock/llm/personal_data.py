@@ -116,7 +116,7 @@ def disclosing_terms(documents: DataFrame, contexts: DataFrame) -> DataFrame:
     met = stored(met.where(F.col("both") >= LEAST_CONTEXTS), "entity-terms")
     seen = distinct.groupBy("entity").agg(F.count("*").alias("entities"))
     corpus = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    corpus = corpus.join(met.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("terms"))
+    corpus = corpus.groupBy("term").agg(F.count("*").alias("terms"))
     size = documents.count()
     information = F.log(F.greatest(F.lit(size) / F.col("entities"), F.lit(1.0)))
     mutual = F.log(F.lit(size) * F.col("both") / F.col("entities") / F.greatest("terms", "both"))
