@@ -104,12 +104,12 @@ def mixed_copies(documents: DataFrame, sources: Column, size: Column, weights: t
     """How often the mix takes each document: ``doc_id``, ``size``, ``pattern`` and ``copies`` (0 to 3).
 
     ``sources`` is an array of the names a document belongs to; a null name is a source of its own. Also returns the
-    sources' sizes and quotas. Every row is placed, documents without words with no copies, and equal seeds give
+    sources' sizes and quotas. Every row is placed, documents without words or size with no copies, and equal seeds give
     equal mixes. The driver sees one row per pattern and hash range, never documents beyond a few spare ones.
     """
     spark = documents.sparkSession
     members = F.sort_array(F.array_distinct(sources))
-    rows = documents.select("doc_id", size.cast("long").alias("size"), members.alias("members"), F.to_json(members).alias("pattern"))
+    rows = documents.select("doc_id", F.coalesce(size, F.lit(0)).cast("long").alias("size"), members.alias("members"), F.to_json(members).alias("pattern"))
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).withColumn("range", F.pmod("draw", F.lit(RANGES)).cast("int"))
     by_range = rows.groupBy("pattern", "range").agg(F.sum("size").alias("size"), F.first("members").alias("members"))
     patterns: dict[str, tuple[int, list]] = {}

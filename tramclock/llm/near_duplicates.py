@@ -33,6 +33,7 @@ POSTED = 12
 #: Most classes, and bytes of text, of one block of a group.
 BLOCK, BLOCK_BYTES = 2048, 16 << 20
 CACHED_WORDS = 300_000
+FILTER_BITS = 1 << 25
 MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 62, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -175,6 +176,22 @@ def in_blocks(members: DataFrame, group: str, blocks: Column) -> DataFrame:
     return met.withColumns({"low": F.least("_own", "_other"), "high": F.greatest("_own", "_other")}).drop("_blocks", "_own", "_other")
 
 
+def probably_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose ``id`` may be among ``ids``: all that are, and few others.
+
+    A bitmap of FILTER_BITS hashed ids, 4 MB for any number of them, spares most texts the shuffle of the join that follows.
+    """
+
+    def bit() -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+
+    part, place = F.floor(bit() / 32768).alias("_part"), (bit() % 32768).alias("_place")
+    maps = ids.select(part, place).groupBy("_part").agg(F.bitmap_construct_agg("_place").alias("_map"))
+    byte = F.conv(F.hex(F.expr("substring(_map, CAST(_place DIV 8 AS INT) + 1, 1)")), 16, 10).cast("int")
+    placed = rows.select("*", part, place).join(F.broadcast(maps), "_part")
+    return placed.where(F.getbit(byte, (F.col("_place") % 8).cast("int")) == 1).drop("_part", "_place", "_map")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Groups of near-duplicate texts of ``documents`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -183,7 +200,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     a null doc_id is linked with nothing and kept.
     """
     ship_package(documents.sparkSession)
-    sketches = documents.select("doc_id", sketched(F.col("text")).alias("s")).select("doc_id", "s.*")
+    sketches = documents.select("doc_id", F.octet_length("text").alias("bytes"), sketched(F.col("text")).alias("s"))
+    sketches = sketches.select("doc_id", "bytes", "s.*")
     sketches = stored(sketches, "minhash-sketches")
     classes = sketches.where("words_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("words_key").agg(F.min("doc_id").alias("id"))
     classes = stored(classes, "text-classes")
@@ -196,8 +214,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     candidates = linked(in_blocks(met, "post", F.ceil(F.col("n") / BLOCK)), ["post", "low", "high"], by_signature)
     groups = connected_components(candidates).selectExpr("node AS id", "component")
 
-    texts = documents.select(F.col("doc_id").alias("id"), "text").join(groups, "id")
-    sizes = documents.select(F.col("doc_id").alias("id"), F.octet_length("text").alias("bytes")).join(groups, "id")
+    texts = probably_in(documents.select(F.col("doc_id").alias("id"), "text"), groups).join(groups, "id")
+    sizes = sketches.select(F.col("doc_id").alias("id"), "bytes").join(groups, "id")
     sizes = sizes.groupBy("component").agg(F.sum("bytes").alias("bytes"))
     blocks = in_blocks(texts.join(sizes, "component"), "component", F.ceil(F.col("bytes") / BLOCK_BYTES))
     links = linked(blocks, ["component", "low", "high"], by_shingles)
