@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tramclock.functions import fact_file_name
 from tramclock.operators import reports, waits
 from tramclock.plans.ingest import ingest_snapshots, refresh_reports
+from tramclock.sinks import publish
 from tramclock.sources import feed
 
 
@@ -79,3 +80,42 @@ def test_backfill_writes_a_complete_version(spark, sf0001):
     assert _rows(spark.table("backfill_view").select(*read_facts(spark, second["facts"]).columns)) == _rows(
         waits.wait_facts(entities)
     )
+
+
+def test_ingest_of_unreadable_files_alone_and_again_after_a_stop(spark):
+    # Made-up payloads that are no feed messages.
+    landed = spark.createDataFrame(
+        [(f"{1600000000 + i}.pb", None, b"<html>") for i in range(2)], "file_name string, landed_ts timestamp, payload binary"
+    )
+    store = tempfile.mkdtemp(prefix="all-bad-")
+    ingest_snapshots(spark, landed, store, "all_bad_facts")
+    assert spark.table("all_bad_facts").count() == 0
+    # A stop before the log was written leaves the rejects behind.
+    os.rename(f"{store}/ingested", f"{store}/lost")
+    ingest_snapshots(spark, landed, store, "all_bad_facts")
+    assert spark.read.parquet(f"{store}/quarantine").count() == 2
+
+
+def test_a_scheduled_run_continues_its_store(spark, sf0001):
+    from tramclock import runtime
+    from tramclock.plans.ingest import scheduled_run
+
+    store = runtime.new_run_dir(spark, "scheduled_run")
+    first = _rows(scheduled_run(spark, sf0001, store))
+    facts = spark.table(runtime.run_table(store, "wait_facts")).count()
+    assert _rows(scheduled_run(spark, sf0001, store)) == first
+    assert spark.table(runtime.run_table(store, "wait_facts")).count() == facts
+    assert all(os.path.isfile(f"{store}/reports/published/{n}".removeprefix("file:")) for n in publish.PUBLISHED_NAMES.values())
+
+
+def test_a_small_batch_writes_few_files(spark, sf0001):
+    from tramclock.sinks import tables
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = spark.range(400).selectExpr("id", "id % 2 AS hour")
+        path = tables.write_version(rows, tempfile.mkdtemp(prefix="few-files-"), ["hour"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(spark.read.parquet(path).inputFiles()) == 2

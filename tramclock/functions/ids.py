@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-# An optional sign followed by decimal digits, nothing else (no spaces, no underscores).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# An optional sign followed by decimal digits, nothing else (no spaces, no underscores, no line break).
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def int32_from_text(text: Column) -> Column:

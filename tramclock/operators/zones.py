@@ -31,12 +31,24 @@ def _initial_centres(points: DataFrame, k: int, seed: int) -> list[tuple[float,
     return [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
 
 
-def kmeans_zones(points: DataFrame, k: int = 20, seed: int = 7, max_steps: int = 200) -> DataFrame:
-    """Assign points (id, x, y) to k zones at a k-means fixed point; returns (id, zone)."""
+def kmeans_zones(points: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
+    """Assign points (id, x, y) to k zones at a k-means fixed point; returns (id, zone).
+
+    With fewer than k distinct coordinates each gets a zone, and points that share one fill the zones left over.
+    """
     points = points.select("id", "x", "y").persist()
     try:
+        spots = points.groupBy("x", "y").agg(F.min("id").alias("first")).limit(k).collect()
+        if len(spots) < k:
+            firsts = [r["first"] for r in spots]
+            more = points.where(~F.col("id").isin(firsts)).orderBy("id").limit(k - len(spots)).collect()
+            alone = {r["id"]: len(spots) + i for i, r in enumerate(more)}
+            placed = [(r["id"], alone[r["id"]]) for r in more]
+            own = points.sparkSession.createDataFrame(placed, "id string, own int")
+            shared = nearest_zone([(r["x"], r["y"]) for r in spots]) if spots else F.lit(0)
+            return points.join(F.broadcast(own), "id", "left").select("id", F.coalesce("own", shared).cast("int").alias("zone"))
         centres = _initial_centres(points, k, seed)
-        for _ in range(max_steps):
+        while True:
             assigned = points.withColumn("zone", nearest_zone(centres))
             stats = {r["zone"]: r for r in assigned.groupBy("zone").agg(
                 F.avg("x").alias("mx"), F.avg("y").alias("my"), F.count(F.lit(1)).alias("n")
@@ -56,6 +68,5 @@ def kmeans_zones(points: DataFrame, k: int = 20, seed: int = 7, max_steps: int =
                 if moved == 0:
                     return assigned.select("id", F.col("zone").cast("int").alias("zone"))
             centres = means
-        return points.withColumn("zone", nearest_zone(centres)).select("id", F.col("zone").cast("int").alias("zone"))
     finally:
         points.unpersist()

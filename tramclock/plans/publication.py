@@ -33,7 +33,7 @@ def publish_staged(spark: SparkSession, chosen: DataFrame, staged_root: str, pub
     for row in chosen.select("published_name", "bucket", "key").collect():
         source = f"{staged_root.rstrip('/')}/{row['bucket']}/{row['key']}"
         target = f"{published_root.rstrip('/')}/{row['published_name']}"
-        staged = spark.read.option("header", True).csv(source)
+        staged = csv_export.read_report_csv(spark, source)
         csv_export.write_report_csv(staged, target)
         done.append(target)
     return done
@@ -51,7 +51,7 @@ def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     parts = []
     for report in (report_ops.BY_LINE, report_ops.BY_AREA, report_ops.BY_AREA_LINE, report_ops.LONGEST):
-        staged = spark.read.option("header", True).csv(f"{out}/staged/{report}")
+        staged = csv_export.read_report_csv(spark, f"{out}/staged/{report}.csv")
         parts.append(
             staged.select(
                 F.lit(report).alias("report"),

@@ -9,22 +9,20 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def clustered(df: DataFrame, partition_by: Sequence[str], spread: Sequence[str] = ()) -> DataFrame:
-    """Rows range-partitioned on the table's partition columns (then ``spread`` columns) over as many
-    writer tasks as the session's shuffle partitions.
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows gathered by the table's partition columns in writer tasks of an even size.
 
-    Each task then writes a contiguous run of table partitions, so files per partition stay few; a
-    partition holding a large share of all rows is split over several tasks by the ``spread`` columns
-    instead of landing in one. The task count is explicit, so adaptive execution keeps the writers
-    parallel instead of merging them into one task.
+    Adaptive execution merges small partitions into one task and splits large ones, so a small batch writes few
+    files and a partition with a large share of all rows is written by several tasks.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *partition_by, *spread)
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
 def version_path(root: str) -> str:
@@ -33,12 +31,12 @@ def version_path(root: str) -> str:
     return f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = (), spread: Sequence[str] = ()) -> str:
+def write_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
     """Write a DataFrame as a new version of a table; returns the version folder."""
     path = version_path(root)
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = clustered(df, partition_by, spread).write.mode("errorifexists").partitionBy(*partition_by)
+        writer = clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
@@ -68,15 +66,16 @@ def _subdir(cols: Sequence[str], values: Sequence[object]) -> str:
     return "/".join(f"{c}={v}" for c, v in zip(cols, values))
 
 
-def _create_partitioned(spark: SparkSession, table: str, schema, partition_by: Sequence[str], base: str) -> None:
+def create_partitioned(spark: SparkSession, table: str, schema, partition_by: Sequence[str], root: str) -> None:
+    """Create an empty partitioned catalog table under ``root``, unless the table exists."""
     data_cols = ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in partition_by
     )
     by_name = {f.name: f for f in schema.fields}
     part_cols = ", ".join(f"`{c}` {by_name[c].dataType.simpleString()}" for c in partition_by)
     spark.sql(
-        f"CREATE TABLE {_quote(table)} ({data_cols}, {part_cols}) USING parquet "
-        f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{base}'"
+        f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({data_cols}, {part_cols}) USING parquet "
+        f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{root.rstrip('/')}/base'"
     )
 
 
@@ -106,7 +105,6 @@ def replace_partitions(
     df: DataFrame,
     partition_by: Sequence[str],
     values: list[tuple] | None = None,
-    spread: Sequence[str] = (),
 ) -> list[tuple]:
     """Replace the partitions of a catalog table that ``df`` holds, and only those.
 
@@ -117,11 +115,10 @@ def replace_partitions(
     a batch touched); otherwise they are read back from the written folder. Returns the values replaced.
     """
     path = version_path(root)
-    clustered(df, partition_by, spread).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     if values is None:
         values, _ = _partition_values(spark, path, partition_by)
-    if not spark.catalog.tableExists(table):
-        _create_partitioned(spark, table, df.schema, partition_by, f"{root.rstrip('/')}/base")
+    create_partitioned(spark, table, df.schema, partition_by, root)
     _attach(spark, table, path, partition_by, values)
     spark.catalog.refreshTable(table)
     return values
@@ -133,15 +130,9 @@ def compact_partitions(
     """Rewrite the partitions of a catalog table that hold more than ``max_files`` files (left by many
     small batches) as new folders with few files each; returns the partitions rewritten. Readers
     switch partition by partition, as for any replacement."""
-    from pyspark.sql import functions as F
-
     current = spark.table(table)
-    files = (
-        current.select(*partition_by, F.input_file_name().alias("f"))
-        .groupBy(*partition_by)
-        .agg(F.count_distinct("f").alias("files"))
-    )
-    crowded = [tuple(r)[: len(partition_by)] for r in files.filter(F.col("files") > max_files).collect()]
+    folders = Counter(tuple(file.split("/")[-1 - len(partition_by) : -1]) for file in current.inputFiles())
+    crowded = [tuple(part.split("=", 1)[1] for part in parts) for parts, files in folders.items() if files > max_files]
     if crowded:
         replace_partitions(
             spark, table, root, current.filter(partition_filter(partition_by, crowded)), partition_by, values=crowded
@@ -155,8 +146,6 @@ def partition_filter(partition_by: Sequence[str], values: Iterable[tuple]):
     The partition values are compared as one text key with ``isin``, a single predicate however many
     partitions a batch touches.
     """
-    from pyspark.sql import functions as F
-
     keys = sorted({"/".join(str(v) for v in vals) for vals in values})
     if not keys:
         return F.lit(False)
