@@ -44,6 +44,8 @@ ATTENUATION = 0.9
 LOW_IMPORTANCE = 0.2
 #: Entropy says little about paths seen on fewer pages; they keep full importance.
 LEAST_PAGES = 10
+#: Tasks that share the pages of one host.
+HOST_PARTS = 32
 
 
 class Page(HTMLParser):
@@ -172,4 +174,7 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.array([Page(h.as_py() or "").text(set(cut.as_py() or ())) for h, cut in zip(html, low)], pa.string())
 
     extract = F.arrow_udf(extract_batches, "string")
-    return pages.join(low_branches(pages), "host", "left").select("page_id", "url", extract("html", "low").alias("text"))
+    # A host may hold a large share of all pages: its one row of branches is repeated, and its pages meet the copies.
+    low = low_branches(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    parted = pages.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS)).cast("int"))
+    return parted.join(low, ["host", "part"], "left").select("page_id", "url", extract("html", "low").alias("text"))
