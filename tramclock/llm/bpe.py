@@ -26,7 +26,7 @@ from tramclock.runtime import ship_package
 WORD_END = "</w>"
 #: The tokenizer's split pattern, applied after lower-casing; white space belongs to no piece.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")    　]+")
 #: Characters that ``str.split`` takes for white space and the tokenizer does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 CACHED_WORDS = 400_000
