@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "trip_updates", "feed_files", "stops_feed", "static_stops", "static_routes",
-    "geocode_responses", "areas", "locations", "routes", "result_files",
+    "geocode_responses", "areas", "locations", "routes", "result_files", "fact_files",
 ]
 
 

@@ -34,6 +34,7 @@ CASES = [
     (h.avg_wait_by_area_hour, h.AVG_WAIT_BY_AREA_HOUR_SQL),
     (h.wait_anomalies, h.WAIT_ANOMALIES_SQL),
     (h.misfiled_fact_files, h.MISFILED_FACT_FILES_SQL),
+    (h.late_fact_files, h.LATE_FACT_FILES_SQL),
     (h.unknown_stops, h.UNKNOWN_STOPS_SQL),
     (h.unknown_routes, h.UNKNOWN_ROUTES_SQL),
     (h.dimension_key_conflicts, h.DIMENSION_KEY_CONFLICTS_SQL),

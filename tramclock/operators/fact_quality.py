@@ -42,6 +42,17 @@ def misfiled_fact_files(landed: DataFrame) -> DataFrame:
     )
 
 
+def late_fact_files(writes: DataFrame, shift_s: int = LOCAL_SHIFT_S) -> DataFrame:
+    """Writes of fact files (file_name, stored_ts) after the clock hour in their name had closed, with the delay."""
+    stem = file_stem_epoch(F.col("file_name"))
+    closed = (F.floor(stem / 3600) + 1) * 3600 - shift_s
+    late_us = F.unix_micros("stored_ts") - closed * 1_000_000
+    return writes.where(late_us > 0).select(
+        "file_name", epoch_date(stem).alias("date"), epoch_hour(stem).alias("hour"), "stored_ts",
+        F.floor(late_us / 1_000_000).cast("long").alias("delay"),
+    )
+
+
 def unknown_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Fact keys (non-null) with no row in the dimension, and their fact row counts."""
     counts = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramclock.functions import int32_from_text, local_date, local_hour
-from tramclock.operators.waits import exploded_updates, waits, with_trip_update
+from tramclock.operators.waits import exploded_updates, update_count, waits, with_trip_update
 
 
 def _entity_rows(entities: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def _entity_rows(entities: DataFrame) -> DataFrame:
         "landed_ts",
         F.col("trip_update").isNotNull().alias("has_trip"),
         F.col("vehicle_position").isNotNull().alias("has_vehicle"),
-        F.coalesce(F.size("trip_update.stop_time_update"), F.lit(0)).alias("n_updates"),
+        update_count().alias("n_updates"),
     ).dropDuplicates(["file_name", "entity_id"])
 
 
@@ -80,12 +80,12 @@ def duplicate_snapshots(entities: DataFrame) -> DataFrame:
 
 def stop_sequence_disorder(entities: DataFrame) -> DataFrame:
     """Trip updates whose non-null stop_sequence values are not strictly ascending in array order."""
-    seqs = F.filter(F.transform("trip_update.stop_time_update", lambda u: u["stop_sequence"]), lambda s: s.isNotNull())
+    seqs = F.filter("trip_update.stop_time_update.stop_sequence", lambda s: s.isNotNull())
     rows = with_trip_update(entities).select(
         "snapshot_ts",
         "entity_id",
         F.col("trip_update.trip.trip_id").alias("trip_id"),
-        F.coalesce(F.size("trip_update.stop_time_update"), F.lit(0)).cast("int").alias("n_updates"),
+        update_count().alias("n_updates"),
         seqs.alias("seqs"),
     )
     disordered = F.when(

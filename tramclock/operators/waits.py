@@ -28,6 +28,11 @@ def with_trip_update(entities: DataFrame) -> DataFrame:
     return entities.filter(F.col("trip_update").isNotNull())
 
 
+def update_count() -> Column:
+    """Number of stop updates of an entity, read from one narrow field of the array."""
+    return F.coalesce(F.size("trip_update.stop_time_update.stop_sequence"), F.lit(0)).cast("int")
+
+
 def trip_update_entities(entities: DataFrame) -> DataFrame:
     """One row per (file_name, entity_id) with a trip update and its trip descriptor, as text."""
     trip = F.col("trip_update.trip")
@@ -41,7 +46,7 @@ def trip_update_entities(entities: DataFrame) -> DataFrame:
             trip["route_id"].alias("route_id"),
             trip["direction_id"].alias("direction_id"),
             trip["schedule_relationship"].alias("schedule_relationship"),
-            F.coalesce(F.size("trip_update.stop_time_update"), F.lit(0)).cast("int").alias("n_updates"),
+            update_count().alias("n_updates"),
         )
         .dropDuplicates(["file_name", "entity_id"])
     )
@@ -54,6 +59,7 @@ UPDATE_FIELDS = {
     "arrival_time": "arrival.time",
     "arrival_delay": "arrival.delay",
     "departure_time": "departure.time",
+    "relationship": "schedule_relationship",
 }
 
 

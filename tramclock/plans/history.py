@@ -34,6 +34,11 @@ def partition_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_quality.partition_inventory(_facts(spark, tables_dir))
 
 
+def late_fact_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact files stored after their hour closed, with the delay."""
+    return fact_quality.late_fact_files(read_table(spark, tables_dir, "fact_files"))
+
+
 def stop_route_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total wait and row count per stop and route."""
     return reports.stop_route_totals(_facts(spark, tables_dir))
@@ -364,3 +369,11 @@ def wait_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tramclock.operators.forecast import wait_forecast as forecast
 
     return forecast(_facts(spark, tables_dir))
+
+LATE_FACT_FILES_SQL = """
+WITH f AS (SELECT file_name, stored_ts, CAST(split_part(file_name, '.', 1) AS BIGINT) AS stem FROM fact_files),
+c AS (SELECT *, epoch_us(stored_ts) - ((stem // 3600 + 1) * 3600 - 7200) * 1000000 AS late_us FROM f)
+SELECT file_name, DATE '1970-01-01' + CAST(stem // 86400 AS INTEGER) AS date, CAST(stem % 86400 // 3600 AS INTEGER) AS hour,
+       stored_ts, late_us // 1000000 AS delay
+FROM c WHERE late_us > 0
+"""
