@@ -9,7 +9,7 @@ import zipfile
 
 from tramclock.operators import dimensions
 from tramclock.plans.dimensions import build_locations
-from tramclock.sources.archives import read_static_routes, read_static_stops
+from tramclock.sources.archives import read_archive_rejects, read_static_routes, read_static_stops
 from tramclock.sources.dimension_csv import read_geocoded_stops_csv, read_routes_csv
 
 STOPS_TXT = (
@@ -43,6 +43,19 @@ def test_archive_members_read_by_header(spark):
     assert sorted((r["route_id"], r["route_id_int"], r["route_name"]) for r in routes) == [("007", 7, "64"), ("MEA", None, "M")]
 
 
+def test_unreadable_archives_are_rejects(spark):
+    folder = tempfile.mkdtemp(prefix="gtfs-")
+    _zip(folder, "gtfs_20240101.zip", {"stops.txt": STOPS_TXT})
+    _zip(folder, "gtfs_20240201.zip", {"routes.txt": ROUTES_TXT})
+    _zip(folder, "gtfs_20240301.zip", {"stops.txt": STOPS_TXT.encode("utf-16")})
+    # Deliberately corrupted for the test.
+    with open(os.path.join(folder, "gtfs_20240401.zip"), "wb") as fh:
+        fh.write(b"PK not a zip")
+    rejects = {r.archive[5:13]: r.reason for r in read_archive_rejects(spark, folder, "stops.txt").collect()}
+    assert rejects == {"20240201": "no such member", "20240301": "not UTF-8", "20240401": "unreadable archive"}
+    assert read_static_stops(spark, folder).count() == 3
+
+
 def test_geocoded_file_and_locations_from_archives(spark):
     folder = tempfile.mkdtemp(prefix="gtfs-")
     _zip(folder, "gtfs_20240101.zip", {"stops.txt": STOPS_TXT})

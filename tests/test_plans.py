@@ -8,6 +8,7 @@ import tempfile
 from contextlib import redirect_stdout
 
 from tramclock.operators import reports
+from tramclock.operators.spatial import polygon_cells, polygon_edges
 from tramclock.plans import feed, history
 
 
@@ -53,12 +54,13 @@ def test_longest_waits_top_k_shuffles_only_candidate_rows(spark, sf001):
     assert "TakeOrderedAndProject" in text or "Limit" in text
 
 
-def test_payloads_are_never_shuffled_to_match_file_names(spark, sf001):
-    from tramclock.operators.joins import join_dimension
+def test_rings_are_joined_once_per_polygon(spark, sf001):
+    areas = spark.read.parquet(os.path.join(sf001, "areas.parquet"))
+    assert polygon_cells(areas).columns == ["area_id", "cx", "cy"]
+    assert polygon_edges(areas).count() == areas.count()
 
-    landed = spark.read.parquet(os.path.join(sf001, "feed_files.parquet"))
-    seen = landed.select("file_name").limit(2)
-    text = plan(join_dimension(landed, seen, "file_name", "left_anti"))
-    assert "BroadcastHashJoin" in text
-    shuffled = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
-    assert not shuffled
+
+def test_feed_quality_reads_one_field_of_the_updates(spark, sf001):
+    for query in (feed.snapshot_health, feed.stop_sequence_disorder, feed.trip_update_entities):
+        schema = next(line for line in plan(query(spark, sf001)).splitlines() if line.startswith("ReadSchema"))
+        assert "stop_time_update:array<struct<stop_sequence:bigint>>" in schema, schema

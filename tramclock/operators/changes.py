@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tramclock.functions import strip_double_quotes
 from tramclock.operators.dimensions import first_line_per, latest_archive, reply_label, with_reply
-from tramclock.operators.joins import join_dimension
 
 
 def archive_order(rows: DataFrame) -> DataFrame:
@@ -24,19 +23,14 @@ def static_stop_changes(static_stops: DataFrame) -> DataFrame:
         ("archive",),
     )
     order = archive_order(static_stops)
-    current = join_dimension(firsts, order, "archive", "inner").select(
+    current = firsts.join(order, "archive").select(
         "stop_id", F.col("idx").alias("at"), "archive", "stop_name", "stop_lat", "stop_lon"
     )
     later = order.select(F.col("idx").alias("at"), F.col("archive").alias("later_archive"))
-    before = join_dimension(
-        firsts.join(F.broadcast(order), "archive").select(
-            "stop_id", (F.col("idx") + 1).alias("at"),
-            F.col("stop_name").alias("p_name"), F.col("stop_lat").alias("p_lat"), F.col("stop_lon").alias("p_lon"),
-        ),
-        later,
-        "at",
-        "inner",
-    )
+    before = firsts.join(order, "archive").select(
+        "stop_id", (F.col("idx") + 1).alias("at"),
+        F.col("stop_name").alias("p_name"), F.col("stop_lat").alias("p_lat"), F.col("stop_lon").alias("p_lon"),
+    ).join(later, "at")
     pairs = current.filter(F.col("at") > 1).join(before, ["stop_id", "at"], "full_outer")
     archive = F.coalesce(F.col("archive"), F.col("later_archive"))
     both = F.col("archive").isNotNull() & F.col("later_archive").isNotNull()
@@ -73,8 +67,8 @@ def route_name_changes(static_routes: DataFrame) -> DataFrame:
         ("archive",),
     )
     order = archive_order(static_routes)
-    current = join_dimension(names, order, "archive", "inner").select("route_id", "archive", "idx", "route_name")
-    before = join_dimension(names, order, "archive", "inner").select(
+    current = names.join(order, "archive").select("route_id", "archive", "idx", "route_name")
+    before = names.join(order, "archive").select(
         "route_id", (F.col("idx") + 1).alias("idx"), F.col("route_name").alias("old_name")
     )
     return (

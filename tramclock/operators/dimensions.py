@@ -13,7 +13,6 @@ from pyspark.sql.types import FloatType
 
 from tramclock.functions import decimal_from_text, int32_from_text, strip_double_quotes
 from tramclock.functions.text import DECIMAL_TEXT
-from tramclock.operators.joins import join_dimension
 
 # Area label of a stop whose reply names neither a suburb nor a neighbourhood.
 NOT_FOUND = "Non trovato"
@@ -100,7 +99,7 @@ def with_reply(stops: DataFrame, responses: DataFrame) -> DataFrame:
     replies = latest_reply_per_coordinate(responses).withColumnRenamed("lat", "stop_lat").withColumnRenamed(
         "lon", "stop_lon"
     )
-    return join_dimension(stops, replies, ["stop_lat", "stop_lon"], "left")
+    return stops.join(replies, ["stop_lat", "stop_lon"], "left")
 
 
 def stop_geocode_join(static_stops: DataFrame, responses: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def entity_view(entities: DataFrame) -> DataFrame:
-    """One row per (file_name, entity_id): trip descriptor fields and the stop updates in array order."""
+    """One row per entity: trip descriptor fields and the stop updates in array order."""
     trip = F.col("trip_update.trip")
     updates = F.transform(
         F.coalesce(F.col("trip_update.stop_time_update"), F.array()),
@@ -31,4 +31,4 @@ def entity_view(entities: DataFrame) -> DataFrame:
         trip["direction_id"].alias("direction_id"),
         trip["schedule_relationship"].alias("trip_schedule_relationship"),
         updates.alias("updates"),
-    ).dropDuplicates(["file_name", "entity_id"])
+    )

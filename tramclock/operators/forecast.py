@@ -17,16 +17,26 @@ from tramclock.operators.profiles import accepted
 WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
+def daily_totals(facts: DataFrame) -> DataFrame:
+    """Sum and number of accepted waits per route, folder hour and day: all that the forecast needs of the facts."""
+    rows = accepted(facts).filter(F.col("route_id").isNotNull())
+    return rows.groupBy("route_id", "hour", F.unix_date("date").alias("day")).agg(F.sum("waiting_time").alias("total"), F.count("*").alias("n"))
+
+
+def mean() -> Column:
+    return F.sum("total") / F.sum("n")
+
+
 def _fit(rows: DataFrame, until_day: Column, recent_days: int) -> DataFrame:
     """Per (route_id, hour): overall and recent training means, with the route and global fallbacks."""
     train = rows.filter(F.col("day") < until_day)
-    overall = train.groupBy("route_id", "hour").agg(F.avg("waiting_time").alias("overall"))
+    overall = train.groupBy("route_id", "hour").agg(mean().alias("overall"))
     recent = (
         train.filter(F.col("day") >= until_day - recent_days)
         .groupBy("route_id", "hour")
-        .agg(F.avg("waiting_time").alias("recent"))
+        .agg(mean().alias("recent"))
     )
-    route = train.groupBy("route_id").agg(F.avg("waiting_time").alias("route_mean"))
+    route = train.groupBy("route_id").agg(mean().alias("route_mean"))
     return overall.join(recent, ["route_id", "hour"], "full_outer"), route
 
 
@@ -38,11 +48,8 @@ def _predict(targets: DataFrame, fitted: tuple[DataFrame, DataFrame], weight: Co
     return joined.withColumn("predicted", weight * recent + (F.lit(1.0) - weight) * base)
 
 
-def wait_forecast(facts: DataFrame, test_days: int = 7, recent_days: int = 14) -> DataFrame:
-    """Forecast (route_id, hour) means of the last ``test_days`` folder dates from earlier dates only."""
-    rows = accepted(facts).filter(F.col("route_id").isNotNull()).select(
-        "route_id", "hour", "waiting_time", F.unix_date("date").alias("day")
-    )
+def wait_forecast(rows: DataFrame, test_days: int = 7, recent_days: int = 14) -> DataFrame:
+    """Forecast (route_id, hour) means of the last ``test_days`` days of ``daily_totals`` from earlier days only."""
     end = rows.select(F.max("day")).scalar()
     test_start = end - (test_days - 1)
     valid_start = test_start - test_days
@@ -51,9 +58,9 @@ def wait_forecast(facts: DataFrame, test_days: int = 7, recent_days: int = 14) -
     valid_targets = (
         rows.filter((F.col("day") >= valid_start) & (F.col("day") < test_start))
         .groupBy("route_id", "hour")
-        .agg(F.avg("waiting_time").alias("actual"))
+        .agg(mean().alias("actual"))
     )
-    early_mean = rows.filter(F.col("day") < valid_start).select(F.avg("waiting_time")).scalar()
+    early_mean = rows.filter(F.col("day") < valid_start).select(mean()).scalar()
     scored = _predict(valid_targets, _fit(rows, valid_start, recent_days), F.lit(0.0), early_mean)
     base = F.coalesce(F.col("overall"), F.col("route_mean"), early_mean)
     recent = F.coalesce(F.col("recent"), base)
@@ -70,6 +77,6 @@ def wait_forecast(facts: DataFrame, test_days: int = 7, recent_days: int = 14) -
 
     # Refit on all training dates and forecast the test week's pairs.
     test_pairs = rows.filter(F.col("day") >= test_start).select("route_id", "hour").distinct()
-    train_mean = rows.filter(F.col("day") < test_start).select(F.avg("waiting_time")).scalar()
+    train_mean = rows.filter(F.col("day") < test_start).select(mean()).scalar()
     forecast = _predict(test_pairs, _fit(rows, test_start, recent_days), F.lit(weight), train_mean)
     return forecast.select("route_id", "hour", "predicted")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tramclock.functions import file_stem_epoch
 from tramclock.functions.time import LOCAL_SHIFT_S
-from tramclock.operators.joins import join_dimension
 from tramclock.operators.waits import accepted_wait
 
 
@@ -151,7 +150,7 @@ def route_service_presence(facts: DataFrame) -> DataFrame:
         .groupBy("route_id", "date")
         .agg(F.count(F.lit(1)).alias("snapshots"))
     )
-    return join_dimension(per_route, per_day, "date", "inner").select(
+    return per_route.join(per_day, "date").select(
         "route_id", "date", "snapshots", (F.col("snapshots") / F.col("day_snapshots")).alias("share")
     )
 
@@ -179,7 +178,7 @@ def avg_wait_by_area_hour(facts: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy("stop_id", "hour")
         .agg(F.sum("waiting_time").alias("s"), F.count(F.lit(1)).alias("c"))
     )
-    located = join_dimension(per_stop, locations.select("stop_id", "location"), "stop_id", "left")
+    located = per_stop.join(locations.select("stop_id", "location"), "stop_id", "left")
     return located.groupBy("location", "hour").agg(
         (F.sum("s") / F.sum("c")).alias("waiting_time"), F.sum("c").alias("n")
     )

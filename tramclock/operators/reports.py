@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from tramclock.operators.joins import join_dimension
 
 # Report names, as the staged result folders are named.
 BY_LINE = "average_waiting_minutes"
@@ -37,7 +36,7 @@ def stop_route_totals(facts: DataFrame) -> DataFrame:
 
 def name_routes(df: DataFrame, routes: DataFrame) -> DataFrame:
     """Attach route names after aggregation: each routes row with equal route_id gives a row."""
-    return join_dimension(df, routes.select("route_id", "route_name"), "route_id", "left")
+    return df.join(routes.select("route_id", "route_name"), "route_id", "left")
 
 
 def avg_wait_by_line(facts: DataFrame, routes: DataFrame) -> DataFrame:
@@ -48,7 +47,7 @@ def avg_wait_by_line(facts: DataFrame, routes: DataFrame) -> DataFrame:
 
 def located_totals(totals: DataFrame, locations: DataFrame) -> DataFrame:
     """Stop-and-route totals with the area of every locations row of the stop (null if none)."""
-    return join_dimension(totals, locations.select("stop_id", "location"), "stop_id", "left")
+    return totals.join(locations.select("stop_id", "location"), "stop_id", "left")
 
 
 def avg_wait_by_area(totals: DataFrame, locations: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Point-in-polygon assignment of stops to area polygons.
 
 Spark has no containment join, so the join is built from an equi-join and a filter: each polygon's
-bounding box is cut into grid cells, a point joins the polygons listing its cell, and a ray-crossing
+bounding box is cut into grid cells, a point joins the polygons listing its cell, then their rings, and a ray-crossing
 count over the polygon's edges keeps the polygons that contain it. Edges are half-open, so a point on
 an edge shared by two tiles lies in exactly one of them.
 """
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramclock.operators.dimensions import NOT_FOUND, clean_static_stops, first_line_per, latest_archive
-from tramclock.operators.joins import join_dimension
 
 # Grid cell size in degrees: small enough that a point meets few candidate polygons, large enough
 # that a city-sized polygon spans few hundred cells.
@@ -24,26 +23,31 @@ def _cell(v: Column, cell: float) -> Column:
 
 
 def polygon_cells(areas: DataFrame, cell: float = CELL_DEG) -> DataFrame:
-    """One row per (polygon, grid cell) its bounding box touches, with the polygon's edges."""
+    """One narrow row per (polygon, grid cell) its bounding box touches."""
     lons = F.transform("ring", lambda p: p["lon"])
     lats = F.transform("ring", lambda p: p["lat"])
-    edges = F.transform(
-        F.sequence(F.lit(1), F.size("ring") - 1),
-        lambda i: F.struct(
-            F.element_at("ring", i)["lon"].alias("ax"), F.element_at("ring", i)["lat"].alias("ay"),
-            F.element_at("ring", i + 1)["lon"].alias("bx"), F.element_at("ring", i + 1)["lat"].alias("by"),
-        ),
-    )
     boxed = areas.select(
-        "area_id", "level", "name", edges.alias("edges"),
+        "area_id",
         _cell(F.array_min(lons), cell).alias("x0"), _cell(F.array_max(lons), cell).alias("x1"),
         _cell(F.array_min(lats), cell).alias("y0"), _cell(F.array_max(lats), cell).alias("y1"),
     )
     return (
         boxed.withColumn("cx", F.explode(F.sequence("x0", "x1")))
         .withColumn("cy", F.explode(F.sequence("y0", "y1")))
-        .select("area_id", "level", "name", "edges", "cx", "cy")
+        .select("area_id", "cx", "cy")
+    )
+
+
+def polygon_edges(areas: DataFrame) -> DataFrame:
+    """One row per polygon with its edges."""
+    edges = F.transform(
+        F.sequence(F.lit(1), F.size("ring") - 1),
+        lambda i: F.struct(
+            F.element_at("ring", i)["lon"].alias("ax"), F.element_at("ring", i)["lat"].alias("ay"),
+            F.element_at("ring", i + 1)["lon"].alias("bx"), F.element_at("ring", i + 1)["lat"].alias("by"),
+        ),
     )
+    return areas.select("area_id", "level", "name", edges.alias("edges"))
 
 
 def inside(x: Column, y: Column, edges: Column) -> Column:
@@ -63,7 +67,7 @@ def inside(x: Column, y: Column, edges: Column) -> Column:
 def containing_areas(points: DataFrame, areas: DataFrame, cell: float = CELL_DEG) -> DataFrame:
     """(point id, area) pairs where the area's polygon contains the point; points have id, x, y."""
     keyed = points.withColumn("cx", _cell(F.col("x"), cell)).withColumn("cy", _cell(F.col("y"), cell))
-    candidates = join_dimension(keyed, polygon_cells(areas, cell), ["cx", "cy"], "inner")
+    candidates = keyed.join(polygon_cells(areas, cell), ["cx", "cy"]).join(polygon_edges(areas), "area_id")
     return candidates.filter(inside(F.col("x"), F.col("y"), F.col("edges"))).select(
         "id", "area_id", "level", "name"
     )

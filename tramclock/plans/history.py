@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramclock.operators import fact_quality, profiles, reports
+from tramclock import runtime
+from tramclock.operators import fact_quality, forecast, profiles, reports
+from tramclock.sinks import tables
 from tramclock.sources.tables import read_table
 
 
@@ -364,12 +366,6 @@ FROM routes r GROUP BY route_id HAVING count(*) > 1
 """
 
 
-def wait_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast each route's mean wait by hour of day for the final week."""
-    from tramclock.operators.forecast import wait_forecast as forecast
-
-    return forecast(_facts(spark, tables_dir))
-
 LATE_FACT_FILES_SQL = """
 WITH f AS (SELECT file_name, stored_ts, CAST(split_part(file_name, '.', 1) AS BIGINT) AS stem FROM fact_files),
 c AS (SELECT *, epoch_us(stored_ts) - ((stem // 3600 + 1) * 3600 - 7200) * 1000000 AS late_us FROM f)
@@ -377,3 +373,9 @@ SELECT file_name, DATE '1970-01-01' + CAST(stem // 86400 AS INTEGER) AS date, CA
        stored_ts, late_us // 1000000 AS delay
 FROM c WHERE late_us > 0
 """
+
+
+def wait_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast each route's mean wait by hour of day for the final week, from daily totals written once."""
+    daily = tables.write_version(forecast.daily_totals(_facts(spark, tables_dir)), runtime.new_run_dir(spark, "wait_forecast"))
+    return forecast.wait_forecast(spark.read.parquet(daily))

@@ -14,7 +14,8 @@ from tramclock.sources.tables import read_table
 
 def feed_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed snapshot files decoded into one row per entity."""
-    decoded = feed.decode_files(read_table(spark, tables_dir, "feed_files"))
+    once = read_table(spark, tables_dir, "feed_files").dropDuplicates(["file_name"])
+    decoded = feed.decode_files(once)
     return entity_view(feed.entities_of(decoded))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,15 +23,22 @@ from tramclock import schemas
 from tramclock.runtime import ship_package
 
 
-def _member_rows(archive: str, content: bytes, member: str, columns: list[str]) -> list[dict]:
+def _member_text(content: bytes, member: str) -> tuple[str, str | None]:
+    """The member's text, and why it can't be read (null if it can)."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
             names = {n.rsplit("/", 1)[-1]: n for n in zf.namelist()}
             if member not in names:
-                return []
-            text = zf.read(names[member]).decode("utf-8-sig", errors="replace")
-    except zipfile.BadZipFile:
-        return []
+                return "", "no such member"
+            return zf.read(names[member]).decode("utf-8-sig"), None
+    except UnicodeDecodeError:
+        return "", "not UTF-8"
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+        return "", "unreadable archive"
+
+
+def _member_rows(archive: str, content: bytes, member: str, columns: list[str]) -> list[dict]:
+    text, _ = _member_text(content, member)
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, None)
     if header is None:
@@ -66,10 +74,25 @@ def read_archive_member(
                 rows = _member_rows(archives[i].as_py(), contents[i].as_py() or b"", member, names)
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
+    return _archives(spark, path, glob).mapInArrow(unpack, out_schema)
+
+
+def read_archive_rejects(spark: SparkSession, path: str, member: str, glob: str = "*.zip") -> DataFrame:
+    """Archives under ``path`` that give no rows of a member, with the reason: (archive, member, reason)."""
+
+    def reasons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive, content in zip(batch.column("archive").to_pylist(), batch.column("content")):
+                if reason := _member_text(content.as_py() or b"", member)[1]:
+                    yield pa.RecordBatch.from_pydict({"archive": [archive], "member": [member], "reason": [reason]})
+
+    return _archives(spark, path, glob).mapInArrow(reasons, "archive string, member string, reason string")
+
+
+def _archives(spark: SparkSession, path: str, glob: str) -> DataFrame:
     ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-    named = files.select(F.element_at(F.split("path", "/"), -1).alias("archive"), "content")
-    return named.mapInArrow(unpack, out_schema)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("archive"), "content")
 
 
 def read_static_stops(spark: SparkSession, path: str) -> DataFrame:
