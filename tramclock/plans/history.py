@@ -32,8 +32,14 @@ def fact_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partition_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The (date, hour) partitions to register, with their file and row counts."""
-    return fact_quality.partition_inventory(_facts(spark, tables_dir))
+    """Facts filed by date and hour and registered for SQL readers: the partitions, with their file and row counts.
+
+    A partition is registered only once its files are complete.
+    """
+    root = runtime.new_run_dir(spark, "partition_registration")
+    table = runtime.run_table(root, "landed_facts")
+    tables.replace_partitions(spark, table, root, _facts(spark, tables_dir), ("date", "hour"))
+    return fact_quality.partition_inventory(spark.table(table))
 
 
 def late_fact_files(spark: SparkSession, tables_dir: str) -> DataFrame:
