@@ -84,6 +84,17 @@ def test_terms_that_disclose_an_address_are_generalised(spark):
     assert cleaned[100].text == notes[100] and cleaned[206].text is None and cleaned[207].text == "" and len(cleaned) == len(notes)
 
 
+def test_disclosing_terms_are_found_in_all_texts(spark):
+    # Made-up notes: a project name stands far from addresses that each occur once, and in one note without any.
+    far = " ".join(["and so on"] * 20)
+    notes = [f"Quillfern met {i}x{i} {far} word{i} u{i}@host{i}.example.com word{i}" for i in range(6)] + ["only QUILLFERN here"]
+    notes += [f"note {i} {far} item{i}" for i in range(200)]
+    rows = spark.createDataFrame(list(enumerate(notes)), "doc_id long, text string")
+    cleaned = {r.doc_id: r.text for r in personal_data.sanitised(rows).collect()}
+    assert cleaned[6] == "only [TERM] here" and all(cleaned[i].startswith("[TERM] ") for i in range(6))
+    assert cleaned[100] == notes[100] and len(cleaned) == len(notes)
+
+
 def test_fingerprints(spark, documents, no_documents):
     rows = documents.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("f")).collect()
     prints = {r.doc_id: r.f for r in rows}

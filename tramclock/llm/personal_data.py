@@ -1,16 +1,20 @@
 """Find and remove personal data, and the terms around it that give it away.
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card and telephone numbers. The corpus then
-tells how much each term near an entity discloses it. The measure is the pointwise mutual information of term and entity,
-as a share of the entity's own information. A term that reaches the threshold names the entity almost as well as the
-entity itself, and is generalised with it. All of it is built-in column functions.
+tells how much each term discloses them. The measure is the pointwise mutual information of term and entity over whole
+documents, as a share of the entity's own information. Most entities are too rare to tell anything alone, so evidence is
+also pooled over the entities of a family and of a kind. A term that reaches the threshold gives the entity away almost
+as well as the entity itself, and is generalised wherever it occurs. All of it is built-in column functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramclock.llm.near_duplicates import probably_in
 from tramclock.llm.scratch import stored
 
 #: Patterns by kind, in the order that spans of equal start take. Look-behinds and possessive repeats keep the matches
@@ -24,10 +28,11 @@ PATTERNS = {
 #: What a text must hold for a pattern to match at all; most texts are passed over after this quick look.
 SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 KINDS = [*PATTERNS, "term"]
+MARKS = [f"[{kind.upper()}]" for kind in KINDS]
 TERM = r"[\p{L}\p{N}]+"
-#: Code points on either side of an entity whose terms count as its context.
+#: Code points on either side of an entity by which copies of a text are known.
 CONTEXT = 60
-#: Distinct contexts in which a term must meet an entity before their link counts as evidence.
+#: Documents, copies counted once, in which a term must meet a pool of entities before their link counts as evidence.
 LEAST_CONTEXTS = 3
 #: Share of an entity's information at which a term discloses it.
 DISCLOSURE = 0.8
@@ -59,8 +64,9 @@ def is_valid(kind: str, value: Column) -> Column:
     return value.isNotNull()
 
 
-def matches(text: Column, pattern: str, kind: str) -> Column:
+def matches(text: Column, pattern: str, kind: str, valid: Callable[[Column], Column] | None = None) -> Column:
     """Valid matches with their places in code points: the pieces between matches tell where each one starts."""
+    valid = valid or (lambda value: is_valid(kind, value))
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.array().cast(f"array<{SPAN}>")
 
@@ -68,60 +74,85 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
         start = held["at"] + F.length(pair["piece"])
         end = start + F.length(pair["value"])
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), pair["value"].alias("value"))
-        spans = F.when(is_valid(kind, pair["value"]), F.concat(held["spans"], F.array(span))).otherwise(held["spans"])
+        spans = F.when(valid(pair["value"]), F.concat(held["spans"], F.array(span))).otherwise(held["spans"])
         return F.struct(F.coalesce(end, start).alias("at"), spans.alias("spans"))
 
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("piece"), found.alias("value"))
     first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
     spans = F.aggregate(pairs, first, add, lambda held: held["spans"])
-    return F.when(text.rlike(SIGNS.get(kind, "")) & F.exists(found, lambda value: is_valid(kind, value)), spans).otherwise(none)
+    return F.when(text.rlike(SIGNS.get(kind, "")) & F.exists(found, valid), spans).otherwise(none)
+
+
+def terms_of(text: Column) -> Column:
+    """The distinct terms of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
+
+def pools_of(span: Column) -> Column:
+    """What an entity's evidence is pooled by: its value, the family it shares with its neighbours, and its kind.
+
+    A family is a mail domain, a network, a card issuer or a block of telephone numbers.
+    """
+    value, number = F.lower(span["value"]), digits(span["value"])
+    by_kind = {
+        "email": (value, F.substring_index(value, "@", -1)), "ip": (value, F.substring_index(value, ".", 3)),
+        "card": (number, F.substr(number, F.lit(1), F.lit(6))), "phone": (number, F.substr(number, F.lit(1), F.length(number) - 4)),
+    }
+
+    def pick(level: int) -> Column:
+        return F.get(F.array(*(by_kind[kind][level] for kind in PATTERNS)), span["rank"])
+
+    rank = span["rank"].cast("string")
+    return F.array(F.concat_ws(" value ", rank, pick(0)), F.concat_ws(" family ", rank, pick(1)), rank)
 
 
 def found_spans(documents: DataFrame) -> DataFrame:
-    """For each row its ``doc_id``, a ``row_key`` of id and text, and its ``spans`` with the terms around each."""
+    """For each row its ``doc_id``, a ``row_key`` of id and text, and its ``spans``.
+
+    Rows with spans also have their ``pools``, the ``terms`` of the whole text outside the spans, and ``around``, a hash of
+    what stands next to the first span, which copies of a text share.
+    """
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", text.alias("text"), row_key())
     rows = rows.withColumn("spans", F.array_sort(F.concat(*(matches(F.col("text"), p, k) for k, p in PATTERNS.items()))))
-
-    def with_terms(span: Column) -> Column:
-        start = F.greatest(span["start"] - CONTEXT, F.lit(0))
-        window = F.substr(F.col("text"), start + 1, span["end"] - start + CONTEXT)
-        terms = F.transform(
-            matches(F.lower(window), TERM, "term"),
-            lambda t: F.struct((t["start"] + start).alias("start"), (t["end"] + start).alias("end"), t["value"].alias("value")),
-        )
-        outside = F.filter(
-            terms,
-            lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-            & (t["start"] > start) & (t["end"] < span["end"] + CONTEXT),
-        )
-        return F.struct(span.alias("span"), outside.alias("terms"))
-
-    return rows.select("doc_id", "row_key", "spans", F.transform("spans", with_terms).alias("contexts"))
+    some, first = F.size("spans") > 0, F.get("spans", F.lit(0))
+    start = F.greatest(first["start"] - CONTEXT, F.lit(0))
+    around = F.xxhash64(F.lower(F.substr("text", start + 1, first["end"] - start + CONTEXT)))
+    outside = without_spans(F.col("text"), F.col("spans"), [" "] * len(KINDS))
+    return rows.select(
+        "doc_id", "row_key", "spans", F.when(some, F.array_distinct(F.flatten(F.transform("spans", pools_of)))).alias("pools"),
+        F.when(some, terms_of(outside)).alias("terms"), F.when(some, around).alias("around"),
+    )
 
 
 def row_key() -> Column:
     return F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("row_key")
 
 
-def disclosing_terms(documents: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Pairs of ``entity`` and ``term`` whose mutual information reaches the threshold.
-
-    Contexts that repeat word for word, as copies of a text do, are one piece of evidence.
-    """
-    terms = F.transform("terms", lambda t: t["value"])
-    distinct = contexts.select("entity", F.array_distinct(terms).alias("terms")).groupBy("entity", F.xxhash64("terms").alias("key")).agg(F.first("terms").alias("terms"))
-    distinct = stored(distinct, "entity-contexts")
-    met = distinct.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both"))
-    met = stored(met.where(F.col("both") >= LEAST_CONTEXTS), "entity-terms")
-    seen = distinct.groupBy("entity").agg(F.count("*").alias("entities"))
-    corpus = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    corpus = corpus.groupBy("term").agg(F.count("*").alias("terms"))
+def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """Each ``term`` whose mutual information with a pool of entities, over whole documents, reaches the threshold."""
+    holders = found.where("pools IS NOT NULL")
+    seen = holders.select(F.explode("pools").alias("pool")).groupBy("pool").agg(F.count("*").alias("entities"))
+    pairs = holders.select("around", "terms", F.explode("pools").alias("pool")).select("around", "pool", F.explode("terms").alias("term"))
+    met = pairs.groupBy("pool", "term", "around").agg(F.count("*").alias("n"))
+    met = met.groupBy("pool", "term").agg(F.sum("n").alias("both"), F.count("*").alias("contexts"))
+    met = stored(met.where(F.col("contexts") >= LEAST_CONTEXTS), "entity-terms")
+    corpus = documents.select(F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("terms"))
     size = documents.count()
-    information = F.log(F.greatest(F.lit(size) / F.col("entities"), F.lit(1.0)))
-    mutual = F.log(F.lit(size) * F.col("both") / F.col("entities") / F.greatest("terms", "both"))
-    pairs = met.join(seen, "entity").join(corpus, "term")
-    return pairs.where((information > 0) & (mutual >= DISCLOSURE * information)).select("entity", "term")
+    information = F.log(F.lit(size) / F.col("entities"))
+    mutual = F.log(F.lit(size) * F.col("both") / F.col("entities") / F.col("terms"))
+    pairs = met.join(seen, "pool").join(corpus, "term")
+    return pairs.where((information > 0) & (mutual >= DISCLOSURE * information)).select("term").distinct()
+
+
+def term_spans(documents: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every occurrence of ``terms`` in ``documents``: ``row_key`` and ``telling``, an array of spans."""
+    held = documents.select(row_key(), F.explode(terms_of(F.col("text"))).alias("id"))
+    held = probably_in(held, terms.withColumnRenamed("term", "id")).join(terms.withColumnRenamed("term", "id"), "id")
+    held = stored(held.groupBy(F.col("row_key").alias("id")).agg(F.collect_set("id").alias("terms")), "telling-terms")
+    texts = probably_in(documents.select(row_key().alias("id"), "text"), held.select("id")).join(held, "id")
+    spans = matches(F.col("text"), TERM, "term", lambda value: F.array_contains("terms", F.lower(value)))
+    return texts.select(F.col("id").alias("row_key"), spans.alias("telling")).dropDuplicates(["row_key"])
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
@@ -131,18 +162,16 @@ def personal_data(documents: DataFrame) -> DataFrame:
     empty texts have no spans. Repeated rows repeat in the result.
     """
     found = stored(found_spans(documents), "personal-data")
-    contexts = found.select("row_key", F.explode("contexts").alias("c")).select("row_key", F.col("c.span.value").alias("entity"), "c.terms")
-    pairs = disclosing_terms(documents, contexts)
-    near = contexts.select("row_key", "entity", F.explode("terms").alias("t")).withColumn("term", F.col("t.value"))
-    span = F.struct("t.start", F.lit(KINDS.index("term")).alias("rank"), "t.end", "t.value")
-    telling = near.join(pairs, ["entity", "term"]).groupBy("row_key").agg(F.collect_set(span).alias("telling"))
-    spans = F.array_sort(F.concat("spans", F.coalesce("telling", F.array().cast(f"array<{SPAN}>"))))
-    return found.drop("contexts").join(telling, "row_key", "left").select("doc_id", "row_key", spans.alias("spans"))
-
-
-def without_spans(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by the name of its kind; what overlaps an earlier span goes with it."""
-    names = F.array(*(F.lit(f"[{kind.upper()}]") for kind in KINDS))
+    terms = stored(disclosing_terms(documents, found), "disclosing-terms")
+    rows = found.select("doc_id", "row_key", "spans").join(term_spans(documents, terms), "row_key", "left")
+    apart = F.filter("telling", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    spans = F.when(F.col("telling").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", apart)))
+    return rows.select("doc_id", "row_key", spans.alias("spans"))
+
+
+def without_spans(text: Column, spans: Column, marks: list[str] = MARKS) -> Column:
+    """The text with every span replaced by the mark of its kind; what overlaps an earlier span goes with it."""
+    names = F.array(*map(F.lit, marks))
 
     def cut(held: Column, span: Column) -> Column:
         between = F.substr(text, held["at"] + 1, span["start"] - held["at"])
