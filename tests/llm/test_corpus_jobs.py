@@ -125,6 +125,13 @@ def test_page_text(spark):
     assert html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_page_text_survives_names_and_open_heads():
+    # Made-up pages.
+    assert html_text.Page('<body class="has-sidebar"><article class="social related">text</article>').text(set()) == "text"
+    assert html_text.Page("<html><head><title>T</title><body><p>text").text(set()) == "text"
+    assert html_text.Page("<head><title>T</title><p>text").text(set()) == "text"
+
+
 def test_toxicity_on_unseen_spellings(spark, documents):
     # Invented insults and neutral words stand in for real ones.
     draw = random.Random(8)

@@ -23,6 +23,10 @@ INLINE = {
     "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 MAIN = {"article", "main"}
+#: Elements that hold the page's text whatever their class, id or role says.
+NEVER_FURNITURE = {"html", "body", *MAIN}
+#: What may stand in a page's head; anything else ends it.
+HEAD_CONTENT = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 FURNITURE = {
     "aside", "button", "datalist", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object",
     "script", "select", "style", "svg", "template", "textarea", "title",
@@ -60,6 +64,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD_CONTENT:
+            self.handle_endtag("head")
         if tag in ENDS_PARAGRAPH and any(e[0] == "p" for e in self.open):
             self.handle_endtag("p")
         if tag not in INLINE:
@@ -71,7 +77,8 @@ class Page(HTMLParser):
         names = f"{found.get('class') or ''} {found.get('id') or ''} {found.get('role') or ''}".lower()
         words = set(names.replace("-", " ").replace("_", " ").split())
         name = tag + "".join(f".{w}" for w in sorted((found.get("class") or "").lower().split()))
-        hidden |= tag in FURNITURE or bool(words & FURNITURE_NAMES) or "hidden" in found or tag == "header" and not inside
+        named = tag not in NEVER_FURNITURE and bool(words & FURNITURE_NAMES)
+        hidden |= tag in FURNITURE or named or "hidden" in found or tag == "header" and not inside
         if tag not in INLINE:
             siblings = self.children.setdefault(path, [])
             if siblings[-1:] != [name]:
@@ -87,6 +94,8 @@ class Page(HTMLParser):
             del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         _, path, inside, hidden = self.open[-1]
         if not hidden:
             self.pieces.append((path, inside, data))
