@@ -125,11 +125,23 @@ def test_page_text(spark):
     assert html_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_boilerplate_inside_the_article(spark):
+    # Made-up pages: each article holds the same two notices, and one article stands at twelve addresses.
+    def page(story):
+        return f"<body><main><h1>{story}</h1><p>{story} goes on</p><p>Ring us today</p><div class=box>Open daily</div></main></body>"
+
+    stories = [f"story {i}" for i in range(12)] + ["copied"] * 12
+    rows = [(i, "http://d.example/", page(story)) for i, story in enumerate(stories)]
+    found = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{story} {story} goes on" for i, story in enumerate(stories)}
+
+
 def test_page_text_survives_names_and_open_heads():
     # Made-up pages.
     assert html_text.Page('<body class="has-sidebar"><article class="social related">text</article>').text(set()) == "text"
     assert html_text.Page("<html><head><title>T</title><body><p>text").text(set()) == "text"
     assert html_text.Page("<head><title>T</title><p>text").text(set()) == "text"
+    assert html_text.Page("<article>teaser</article><div>the real text of this page</div>").text(set()) == "teaser the real text of this page"
 
 
 def test_toxicity_on_unseen_spellings(spark, documents):

@@ -3,18 +3,21 @@
 The pages of one host are merged into a style tree: every element path holds the child sequences seen under
 it (its presentation) and the text blocks below it (its content). Entropy over the host's pages gives each
 path an importance: blocks that return on page after page count little, blocks of one page count fully.
-Branches of low importance are cut from each page, as are elements that mark themselves as page furniture.
+Branches and single blocks of low importance are cut from each page, as are elements that mark themselves as page
+furniture. Pages with the same main text count as one, so copies of an article don't make it look like boilerplate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramclock.llm.scratch import stored
 from tramclock.runtime import ship_package
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -58,7 +61,8 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-        self.pieces: list[tuple[str, bool, str]] = []
+        self.started, self.blocks = 0, [0]
+        self.pieces: list[tuple[str, int, bool, str]] = []
         self.children: dict[str, list[str]] = {}
         self.feed(html)
         self.close()
@@ -84,6 +88,8 @@ class Page(HTMLParser):
             if siblings[-1:] != [name]:
                 siblings.append(name)
             path = f"{path}/{name}"
+            self.started += 1
+        self.blocks.append(self.blocks[-1] if tag in INLINE else self.started)
         self.open.append((tag, path, inside or tag in MAIN, hidden))
 
     def handle_endtag(self, tag: str) -> None:
@@ -91,24 +97,37 @@ class Page(HTMLParser):
         if at:
             if any(e[0] not in INLINE for e in self.open[at:]):
                 self.handle_data(" ")
-            del self.open[at:]
+            del self.open[at:], self.blocks[at:]
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and data.strip():
             self.handle_endtag("head")
         _, path, inside, hidden = self.open[-1]
         if not hidden:
-            self.pieces.append((path, inside, data))
+            self.pieces.append((path, self.blocks[-1], inside, data))
+
+    def texts(self) -> dict[tuple[str, int], str]:
+        """The text of each block, by its path and number."""
+        parts: dict[tuple[str, int], list[str]] = {}
+        for path, block, _, data in self.pieces:
+            parts.setdefault((path, block), []).append(data)
+        return {key: " ".join("".join(found).split()) for key, found in parts.items()}
 
     def text(self, cut: set[str]) -> str:
-        """Text outside the ``cut`` branches: that of the article if the page marks one, else all."""
-        main, rest = [], []
-        for path, inside, data in self.pieces:
-            if inside:
-                main.append(data)
-            elif not cut or not any(branch in cut for branch in branches(path)):
-                rest.append(data)
-        return " ".join("".join(main).split()) or " ".join("".join(rest).split())
+        """Text outside the ``cut`` branches and blocks: that of the article if it holds most of the text, else all."""
+        gone = {key for key, text in self.texts().items() if cut & {block_name(key[0], text), *branches(key[0])}} if cut else set()
+        kept = [(inside, data) for path, block, inside, data in self.pieces if (path, block) not in gone]
+        main = " ".join("".join(data for inside, data in kept if inside).split())
+        whole = " ".join("".join(data for _, data in kept).split())
+        return main if 2 * len(main) >= len(whole) else whole
+
+
+def digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def block_name(path: str, text: str) -> str:
+    return f"{path} {digest(text)}"
 
 
 def branches(path: str) -> Iterator[str]:
@@ -118,49 +137,50 @@ def branches(path: str) -> Iterator[str]:
         path = path.rpartition("/")[0]
 
 
-def style_nodes(html: str | None) -> list[tuple[str, bool, str]]:
-    """What one page adds to its site's tree: for each path its child sequence, and the blocks below it."""
+def style_nodes(html: str | None) -> list[tuple[str, bool, int, int]]:
+    """What one page adds to its site's tree: for each path digests of its child sequence and of the blocks below it.
+
+    Each comes with a digest of the page's main text.
+    """
     page = Page(html or "")
-    blocks: dict[str, list[str]] = {}
-    for path, inside, data in page.pieces:
-        if not inside:
-            blocks.setdefault(path, []).append(data)
-    found = set()
-    for path, parts in blocks.items():
-        if text := " ".join("".join(parts).split()):
+    main, found = digest(page.text(set())), set()
+    for (path, _), text in page.texts().items():
+        if text:
             for branch in branches(path):
-                found.add((branch, True, text))
-                found.add((branch, False, " ".join(page.children.get(branch, []))))
+                found.add((branch, True, digest(text), main))
+                found.add((branch, False, digest(" ".join(page.children.get(branch, []))), main))
     return sorted(found)
 
 
 def low_branches(pages: DataFrame) -> DataFrame:
-    """Per host, the element paths whose importance is low: ``host``, ``low`` (array of paths)."""
+    """Per host, the element paths and single blocks whose importance is low: ``host``, ``low`` (array of names)."""
+    fields = [("path", pa.string()), ("is_content", pa.bool_()), ("value", pa.int64()), ("page", pa.int64())]
 
     def read_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             nodes = [style_nodes(html.as_py()) for html in batch]
-            rows = [[{"path": p, "is_content": c, "value": v} for p, c, v in page] for page in nodes]
-            yield pa.array(rows, pa.list_(pa.struct([("path", pa.string()), ("is_content", pa.bool_()), ("value", pa.string())])))
-
-    read = F.arrow_udf(read_batches, "array<struct<path: string, is_content: boolean, value: string>>")
-    nodes = pages.select("host", F.explode(read("html")).alias("node")).select(
-        "host", "node.path", "node.is_content", F.xxhash64("node.value").alias("value")
-    )
-    seen = nodes.groupBy("host", "path", "is_content", "value").agg(F.count("*").alias("k"))
+            yield pa.array([[dict(zip(("path", "is_content", "value", "page"), n)) for n in page] for page in nodes], pa.list_(pa.struct(fields)))
+
+    read = F.arrow_udf(read_batches, "array<struct<path: string, is_content: boolean, value: long, page: long>>")
+    nodes = pages.select("host", F.explode(read("html")).alias("node")).select("host", "node.*").distinct()
+    seen = stored(nodes.groupBy("host", "path", "is_content", "value").agg(F.count("*").alias("k")), "style-tree")
     path = seen.groupBy("host", "path").agg(
         F.sum(F.when(~F.col("is_content"), F.col("k"))).alias("pages"),
         F.count(F.when(~F.col("is_content"), 1)).alias("styles"),
         F.sum(F.when(~F.col("is_content"), F.col("k") * F.log("k"))).alias("style_sum"),
         F.avg(F.when(F.col("is_content"), F.log("k"))).alias("repeats"),
-    )
+    ).where(F.col("pages") >= LEAST_PAGES)
     pages_log = F.log("pages")
     presentation = 1 - F.col("style_sum") / F.col("pages") / pages_log
     content = 1 - F.col("repeats") / pages_log
     kept = F.pow(F.lit(ATTENUATION), F.col("styles"))
     importance = (1 - kept) * presentation + kept * content
-    low = path.where(F.col("pages") >= LEAST_PAGES).where(importance < LOW_IMPORTANCE)
-    return low.groupBy("host").agg(F.collect_set("path").alias("low"))
+    low = path.where(importance < LOW_IMPORTANCE).select("host", F.col("path").alias("name"))
+    # A block on fewer pages than this can't be of low importance on any path.
+    common = seen.where(F.col("is_content") & (F.col("k") >= LEAST_PAGES ** (1 - LOW_IMPORTANCE)))
+    blocks = common.join(path.select("host", "path", "pages"), ["host", "path"]).where(1 - F.log("k") / pages_log < LOW_IMPORTANCE)
+    low = low.union(blocks.select("host", F.concat_ws(" ", "path", F.col("value").cast("string"))))
+    return low.groupBy("host").agg(F.collect_set("name").alias("low"))
 
 
 def host_of(url: Column) -> Column:
@@ -172,8 +192,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each row of ``pages`` (page_id, url, html).
 
     Null, empty and text-free pages give an empty text; repeated rows stay. Character references are decoded
-    and white space becomes single spaces. Text of an ``article`` or ``main`` element is never cut by importance,
-    so copies of an article keep their text.
+    and white space becomes single spaces.
     """
     ship_package(pages.sparkSession)
     pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
