@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramclock.llm import bpe, context_tree, fingerprints, html_text, mixing, near_duplicates, personal_data, sharding, toxicity, vector_search
+from tramclock.llm import (
+    bpe, context_tree, fingerprints, html_text, lexical_search, mixing, near_duplicates, ngram_join, personal_data, sharding, toxicity,
+    vector_search, whitening,
+)
 from tramclock.llm.scratch import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -121,3 +124,42 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"),
         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words."""
+    index = lexical_search.indexed(table(spark, tables_dir, "documents"))
+    return lexical_search.search(index, table(spark, tables_dir, "benchmark"), 20)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's coordinates along the 32 leading principal directions, each scaled to variance 1.
+
+    Vectors count in steps of 1/64 from a common offset. Left out are vectors that are null, hold a null, a value that isn't
+    finite or one beyond 2**53 steps, or differ in length from most. ``deviation`` is null where it exceeds a long.
+    """
+    steps = F.transform("embedding", lambda x: 64 * x.cast("double"))
+    rows = table(spark, tables_dir, "embeddings").select("vec_id", steps.alias("steps"))
+    rows = rows.where(F.forall("steps", lambda x: F.coalesce(F.abs(x) < 2.0**53, F.lit(False)))).where("size(steps) > 0")
+    usual = rows.groupBy(F.size("steps").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    rows = rows.where(F.size("steps") == (usual[0] if usual else 0))
+    vectors = rows.select("vec_id", F.transform("steps", lambda x: F.floor(x) + 1_000_000).alias("vector"))
+    model = whitening.fitted(vectors, 32)
+    if not len(model.variances):
+        return vectors.sparkSession.createDataFrame(
+            [], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        )
+    sums, n = F.lit(model.sums.tolist()), F.lit(model.count).cast("long")
+    away = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(x, n), s))
+    squares = F.aggregate(away, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.lit((model.variances / model.total_variance).tolist())
+    placed = vectors.select("vec_id", squares.alias("deviation"), F.posexplode(model.whitened(spark, F.col("vector"))).alias("at", "whitened"))
+    return placed.select(
+        "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def ngram_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.linked_documents(table(spark, tables_dir, "documents"))
