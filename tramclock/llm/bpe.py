@@ -12,7 +12,7 @@ import json
 import re
 import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,10 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 #: Characters that ``str.split`` takes for white space and the tokenizer does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 CACHED_LENGTH = 64
 LONG_FRAGMENT = 40
+SLICE = 500
 UNRANKED = 1 << 60
 ENCODED_TYPE = "token_ids binary, decoded string"
 
@@ -143,6 +144,27 @@ def merge_long(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[st
     return [p for p in parts if p is not None]
 
 
+def converted(spark: SparkSession, text: Column, tokenizer_json: str, convert: Callable[[WordBpe, list[str]], pa.Array], kind: str) -> Column:
+    """Texts turned into a column of type ``kind`` by ``convert``, some hundred at a time, which bounds what a task holds."""
+    ship_package(spark)
+    spark.sparkContext.addFile(tokenizer_json)
+    name = tokenizer_json.rsplit("/", 1)[-1]
+
+    def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with open(SparkFiles.get(name), encoding="utf-8") as file:
+            bpe = WordBpe(json.load(file))
+        for texts in batches:
+            for start in range(0, len(texts), SLICE):
+                yield convert(bpe, [text.as_py() or "" for text in texts.slice(start, SLICE)])
+
+    return F.arrow_udf(convert_batches, kind)(text)
+
+
+def token_ids(spark: SparkSession, text: Column, tokenizer_json: str) -> Column:
+    """The text's token ids, packed as little-endian 32-bit integers; otherwise as ``encoded``."""
+    return converted(spark, text, tokenizer_json, lambda bpe, texts: pa.array(map(bpe.encode, texts), pa.binary()), "binary")
+
+
 def encoded(spark: SparkSession, text: Column, tokenizer_json: str) -> Column:
     """A struct column with the text's ``token_ids`` (packed little-endian 32-bit) and the ``decoded`` ids.
 
@@ -150,17 +172,9 @@ def encoded(spark: SparkSession, text: Column, tokenizer_json: str) -> Column:
     texts, and texts of white space alone, give no ids and an empty decoded text. Special-token names inside
     a text become their own ids.
     """
-    ship_package(spark)
-    spark.sparkContext.addFile(tokenizer_json)
-    name = tokenizer_json.rsplit("/", 1)[-1]
 
-    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with open(SparkFiles.get(name), encoding="utf-8") as file:
-            bpe = WordBpe(json.load(file))
-        for texts in batches:
-            ids = [bpe.encode(text.as_py() or "") for text in texts]
-            yield pa.StructArray.from_arrays(
-                [pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], names=["token_ids", "decoded"]
-            )
+    def both(bpe: WordBpe, texts: list[str]) -> pa.Array:
+        ids = [*map(bpe.encode, texts)]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], names=["token_ids", "decoded"])
 
-    return F.arrow_udf(encode_batches, ENCODED_TYPE)(text)
+    return converted(spark, text, tokenizer_json, both, ENCODED_TYPE)
