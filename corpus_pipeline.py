@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, packed as little-endian 32-bit integers, in place of its text."""
-    encoded = bpe.encoded(spark, F.col("text"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = docs.select("doc_id", "lang", "source", encoded.getField("token_ids").alias("token_ids"))
+    encoded = bpe.token_ids(spark, F.col("text"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = docs.select("doc_id", "lang", "source", encoded.alias("token_ids"))
     return ids.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
