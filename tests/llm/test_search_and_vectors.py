@@ -35,10 +35,9 @@ def plain_search(texts, items, k):
     return answers
 
 
-@pytest.mark.parametrize("block, group, slab", [(1 << 15, 1 << 15, 1024), (7, 100, 3)])
-def test_search_by_words_equals_brute_force(spark, monkeypatch, block, group, slab):
+@pytest.mark.parametrize("block, slab", [(1 << 20, 1024), (700, 3)])
+def test_search_by_words_equals_brute_force(spark, monkeypatch, block, slab):
     monkeypatch.setattr(lexical_search, "BLOCK", block)
-    monkeypatch.setattr(lexical_search, "GROUP", group)
     monkeypatch.setattr(lexical_search, "SLAB", slab)
     draw = random.Random(7)
     vocabulary = ["The", "été", "Éa", "o'clock", "x_y", "東京", *(f"w{i}" for i in range(200))]

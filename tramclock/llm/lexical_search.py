@@ -24,10 +24,8 @@ from tramclock.runtime import ship_package
 
 #: A word is a run of ASCII letters, digits and all characters beyond ASCII; only A to Z are lower-cased.
 FOLDED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
-#: Most documents, and postings, of one block of the index.
-BLOCK, BLOCK_POSTINGS = 1 << 15, 1 << 22
-#: Documents searched together, on average.
-GROUP = 1 << 15
+#: A block of the index is closed when it has this many postings. Smaller ones, the last of each task, are searched together.
+BLOCK = 1 << 20
 #: Queries that travel together.
 SLAB = 1024
 #: Ranges split at once; the number doubles from step to step.
@@ -51,10 +49,10 @@ def listed(values: np.ndarray, ends: list[int] | np.ndarray) -> pa.ListArray:
 
 
 def indexed(documents: DataFrame) -> DataFrame:
-    """An inverted index of ``documents`` (doc_id, text), written once: block, word, docs, counts.
+    """An inverted index of ``documents`` (doc_id, text), written once: block, postings, word, docs, counts.
 
     The row without a word lists the doc_ids and lengths of the block's documents. In the others ``docs`` are places in
-    that list. Documents without words, and rows without a doc_id, are left out; rows that repeat stay.
+    that list; ``postings`` counts those of the whole block. Documents without words, and rows without a doc_id, are left out; rows that repeat stay.
     """
     ship_package(documents.sparkSession)
 
@@ -64,14 +62,14 @@ def indexed(documents: DataFrame) -> DataFrame:
         order = np.argsort(numbers, kind="stable")
         ends = np.cumsum(np.bincount(numbers, minlength=len(words))) + len(ids)
         # A random name keeps blocks of different tasks apart.
-        block = np.random.default_rng().integers(1 << 62)
+        block = np.random.default_rng().integers(1 << 40, 1 << 62)
         return pa.RecordBatch.from_arrays(
             [
-                pa.array(np.full(len(words) + 1, block)), pa.array([None, *words], pa.binary()),
+                pa.array(np.full(len(words) + 1, block)), pa.array(np.full(len(words) + 1, len(numbers))), pa.array([None, *words], pa.binary()),
                 listed(np.concatenate([np.array(ids, np.int64), places[order]]), np.concatenate([[len(ids)], ends])),
                 listed(np.concatenate([np.array(lengths, np.int32), np.concatenate(counts)[order]]), np.concatenate([[len(ids)], ends])),
             ],
-            names=["block", "word", "docs", "counts"],
+            names=["block", "postings", "word", "docs", "counts"],
         )
 
     def index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,14 +84,14 @@ def indexed(documents: DataFrame) -> DataFrame:
                 held.append(np.fromiter(map(words.__getitem__, tally), np.int64, len(tally)))
                 counts.append(np.fromiter(tally.values(), np.int32, len(tally)))
                 postings += len(tally)
-                if len(ids) >= BLOCK or postings >= BLOCK_POSTINGS:
+                if postings >= BLOCK:
                     yield block_rows(ids, lengths, held, counts, words)
                     ids, lengths, held, counts, words, postings = [], [], [], [], WordNumbers(), 0
         if ids:
             yield block_rows(ids, lengths, held, counts, words)
 
     rows = documents.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
-    return stored(rows.mapInArrow(index_batches, "block long, word binary, docs array<long>, counts array<int>"), "word-index")
+    return stored(rows.mapInArrow(index_batches, "block long, postings long, word binary, docs array<long>, counts array<int>"), "word-index")
 
 
 class RangeMaxima:
@@ -171,8 +169,9 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     spark = index.sparkSession
     ship_package(spark)
     lengths = index.where("word IS NULL")
-    n, total = lengths.agg(F.sum(F.size("docs")), F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b))).first()
-    n, total = n or 0, total or 1
+    words = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
+    small = F.col("postings") < BLOCK / 2
+    n, total, remains = (x or 0 for x in lengths.agg(F.sum(F.size("docs")), F.sum(words), F.sum(F.when(small, F.col("postings")))).first())
 
     def query_words(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
@@ -192,7 +191,7 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     wanted = wanted.join(spread, "word").select("slab", "word", weight.alias("weight"), "queries", "repeats")
     everywhere = lengths.withColumn("slab", F.explode(F.sequence(F.lit(0), F.lit(slabs - 1))))
     rows = postings.join(wanted, "word").unionByName(everywhere, allowMissingColumns=True)
-    groups = F.pmod(F.xxhash64("block"), F.lit(n // GROUP + 1))
+    group = F.when(small, F.pmod(F.xxhash64("block"), F.lit(remains // BLOCK + 1))).otherwise(F.col("block"))
 
     def search_group(rows: pa.Table) -> pa.Table:
         whole = pc.is_null(rows.column("word"))
@@ -226,7 +225,7 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             answers.append((np.full(len(found), query), ids[by_id[found]], scores))
         return pa.table(dict(zip(["query", "doc_id", "score"], map(np.concatenate, zip(*answers)))))
 
-    found = rows.groupBy(groups.alias("group"), "slab").applyInArrow(search_group, "query long, doc_id long, score long").where("score > 0")
+    found = rows.groupBy(group.alias("group"), "slab").applyInArrow(search_group, "query long, doc_id long, score long").where("score > 0")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.join(asked.select("query", "item_id"), "query").select("item_id", "rank", "doc_id", "score")
