@@ -26,6 +26,8 @@ THRESHOLD = 0.3
 #: Share of the training loss that toxic documents carry, however rare they are.
 TOXIC_WEIGHT = 0.4
 CACHED_WORDS = 300_000
+#: Words whose subwords are handled at once in training.
+SLICE = 20_000
 #: Largest number of labelled documents the model is fitted on, half of them toxic where there are enough.
 TRAINING_ROWS = 6_000
 
@@ -94,14 +96,20 @@ def train(texts: list[str], toxic: list[int], epochs: int = 40, rate: float = 1.
     documents, labels = [documents[i] for i in kept], labels[kept]
     if not documents or labels.min() == labels.max():
         return ToxicityModel(np.zeros(BUCKETS), -10.0 if not len(labels) or labels.max() == 0 else 10.0)
-    grams, owners = subwords([*vocabulary])
-    counts = np.maximum(np.bincount(owners, minlength=len(vocabulary)), 1)
+    words = [*vocabulary]
+    slices = []  # Subwords of SLICE words each, in small integers: they take most of the memory.
+    for start in range(0, len(words), SLICE):
+        grams, owners = subwords(words[start : start + SLICE])
+        slices.append((grams.astype(np.uint16), owners.astype(np.int32), slice(start, start + SLICE)))
+    counts = np.concatenate([np.bincount(owners, minlength=len(words[part])) for _, owners, part in slices])
+    counts = np.maximum(counts, 1)
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     layer, bias = rng.normal(0, 0.1, DIMENSIONS), 0.0
     seen_vectors, seen_layer, seen_bias = np.full(BUCKETS, 1e-6), np.full(DIMENSIONS, 1e-6), 1e-6
     lengths = np.array([len(d) for d in documents])
     for epoch in range(epochs):
-        by_word = np.bincount(owners, (vectors @ layer)[grams], minlength=len(vocabulary)) / counts
+        scores = vectors @ layer
+        by_word = np.concatenate([np.bincount(owners, scores[grams], minlength=len(words[part])) for grams, owners, part in slices]) / counts
         spans, logits = [], np.empty(len(documents))
         for i, d in enumerate(documents):
             means = window_means(by_word[d])
@@ -114,7 +122,8 @@ def train(texts: list[str], toxic: list[int], epochs: int = 40, rate: float = 1.
         word_error = np.bincount(
             np.concatenate(spans), np.repeat(error / width, [len(s) for s in spans]), minlength=len(vocabulary)
         )
-        gram_error = np.bincount(grams, (word_error / counts)[owners], minlength=BUCKETS)
+        word_error /= counts
+        gram_error = sum(np.bincount(grams, word_error[part][owners], minlength=BUCKETS) for grams, owners, part in slices)
         layer_step = gram_error @ vectors
         vector_step = gram_error[:, None] * layer
         seen_vectors += (vector_step**2).mean(axis=1)
