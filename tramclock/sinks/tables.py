@@ -2,7 +2,7 @@
 
 A job never overwrites a path it reads. A table replaced as a whole is written as a new version folder
 and its catalog name (a view) is switched to it. A table updated part by part is a partitioned catalog
-table: the touched partitions are written to a new folder and each is pointed at its new location.
+table: the touched partitions are written to a new folder, its manifest names that folder, and the catalog follows.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tramclock.sinks import manifest
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -54,20 +57,22 @@ def point_table(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(table)} AS SELECT * FROM parquet.`{path}`")
 
 
-def _literal(v: object) -> str:
-    return str(v) if isinstance(v, int) else f"'{v}'"
-
-
-def _spec(cols: Sequence[str], values: Sequence[object]) -> str:
-    return ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(cols, values))
+def _spec(partition: str) -> str:
+    pairs = (part.split("=", 1) for part in partition.split("/"))
+    return ", ".join(f"`{name}` = {value}" if value.isdigit() else f"`{name}` = '{value}'" for name, value in pairs)
 
 
-def _subdir(cols: Sequence[str], values: Sequence[object]) -> str:
-    return "/".join(f"{c}={v}" for c, v in zip(cols, values))
+def partition_path(partition_by: Sequence[str], values: Sequence[object]) -> str:
+    return "/".join(f"{name}={value}" for name, value in zip(partition_by, values))
 
 
 def create_partitioned(spark: SparkSession, table: str, schema, partition_by: Sequence[str], root: str) -> None:
-    """Create an empty partitioned catalog table under ``root``, unless the table exists."""
+    """Create a partitioned catalog table under ``root``, unless the table exists.
+
+    A table that an earlier process left there is taken up with all its partitions.
+    """
+    if spark.catalog.tableExists(table):
+        return
     data_cols = ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in partition_by
     )
@@ -77,25 +82,48 @@ def create_partitioned(spark: SparkSession, table: str, schema, partition_by: Se
         f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({data_cols}, {part_cols}) USING parquet "
         f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{root.rstrip('/')}/base'"
     )
-
-
-def _attach(spark: SparkSession, table: str, path: str, partition_by: Sequence[str], values: list[tuple]) -> None:
-    existing = {row[0] for row in spark.sql(f"SHOW PARTITIONS {_quote(table)}").collect()}
+    if manifest.last_change(spark, root.rstrip("/")):
+        follow_manifest(spark, table, root)
+    elif manifest.exists(spark, f"{root}/base"):
+        spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")  # Rows appended in place, without a manifest.
+
+
+def open_partitioned(spark: SparkSession, table: str, root: str) -> bool:
+    """Make sure that the catalog has the table stored under ``root`` as it is now; false if nothing is stored there."""
+    root = root.rstrip("/")
+    last = manifest.last_change(spark, root)
+    if not last:
+        return spark.catalog.tableExists(table)
+    if not spark.catalog.tableExists(table):
+        description = manifest.changes(spark, root, last - 1)[0]
+        create_partitioned(spark, table, StructType.fromJson(description["schema"]), description["partition_by"], root)
+    follow_manifest(spark, table, root)
+    return True
+
+
+def follow_manifest(spark: SparkSession, table: str, root: str) -> None:
+    """Point the catalog's partitions at the folders that the manifest names, from the change on that it last followed."""
+    root = root.rstrip("/")
+    last = manifest.last_change(spark, root)
+    known = spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}").where("key = 'manifest'").first()
+    followed = int(known.value) if known else 0
+    if followed == last:
+        return
+    changed = manifest.partitions(spark, root, followed)
+    # A live batch touches few dates, so only their partitions are listed.
+    leading = {partition.split("/")[0] for partition in changed}
+    parts = [f" PARTITION ({_spec(first)})" for first in leading] if len(leading) <= 20 else [""]
+    existing = {row[0] for part in parts for row in spark.sql(f"SHOW PARTITIONS {_quote(table)}{part}").collect()} if followed else set()
     added = []
-    for vals in values:
-        spec = _spec(partition_by, vals)
-        location = f"{path}/{_subdir(partition_by, vals)}"
-        if _subdir(partition_by, vals) in existing:
-            spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({spec}) SET LOCATION '{location}'")
+    for partition, folder in changed.items():
+        if partition in existing:
+            spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({_spec(partition)}) SET LOCATION '{root}/{folder}'")
         else:
-            added.append(f"PARTITION ({spec}) LOCATION '{location}'")
+            added.append(f"PARTITION ({_spec(partition)}) LOCATION '{root}/{folder}'")
     for i in range(0, len(added), 500):
         spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS " + " ".join(added[i : i + 500]))
-
-
-def _partition_values(spark: SparkSession, path: str, partition_by: Sequence[str]) -> tuple[list[tuple], object]:
-    written = spark.read.parquet(path)
-    return [tuple(r) for r in written.select(*partition_by).distinct().collect()], written.schema
+    spark.sql(f"ALTER TABLE {_quote(table)} SET TBLPROPERTIES ('manifest' = '{last}')")
+    spark.catalog.refreshTable(table)
 
 
 def replace_partitions(
@@ -105,22 +133,25 @@ def replace_partitions(
     df: DataFrame,
     partition_by: Sequence[str],
     values: list[tuple] | None = None,
+    **notes: object,
 ) -> list[tuple]:
     """Replace the partitions of a catalog table that ``df`` holds, and only those.
 
-    The rows are written to a new version folder; each touched partition is then pointed at its new
-    folder in the catalog (created first when missing). The old folders are never overwritten, so a
-    job may read a partition and replace it in one step, and readers switch partition by partition.
-    ``values`` are the partition values ``df`` holds, when the caller knows them (for example the hours
-    a batch touched); otherwise they are read back from the written folder. Returns the values replaced.
+    The rows are written to a new version folder. The manifest under ``root`` then moves all touched partitions there in
+    one change, which keeps ``notes``, and the catalog follows it. The old folders are never overwritten, so a job may read
+    a partition and replace it in one step. ``values`` are the partition values ``df`` holds, when the caller knows them (for
+    example the hours a batch touched); otherwise they are read back from the written folder. Returns the values replaced.
     """
+    root = root.rstrip("/")
     path = version_path(root)
     clustered(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     if values is None:
-        values, _ = _partition_values(spark, path, partition_by)
+        values = [tuple(r) for r in spark.read.parquet(path).select(*partition_by).distinct().collect()]
     create_partitioned(spark, table, df.schema, partition_by, root)
-    _attach(spark, table, path, partition_by, values)
-    spark.catalog.refreshTable(table)
+    version = path.rsplit("/", 1)[-1]
+    replaced = {name: f"{version}/{name}" for name in (partition_path(partition_by, v) for v in values)}
+    manifest.record(spark, root, replaced, schema=df.schema.jsonValue(), partition_by=list(partition_by), **notes)
+    follow_manifest(spark, table, root)
     return values
 
 
