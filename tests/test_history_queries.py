@@ -11,7 +11,6 @@ from tramclock.plans import history as h
 
 CASES = [
     (h.fact_scan, h.FACT_SCAN_SQL),
-    (h.partition_registration, h.PARTITION_REGISTRATION_SQL),
     (h.stop_route_totals, h.STOP_ROUTE_TOTALS_SQL),
     (h.avg_wait_by_line, h.AVG_WAIT_BY_LINE_SQL),
     (h.avg_wait_by_area, h.AVG_WAIT_BY_AREA_SQL),

@@ -50,3 +50,68 @@ def test_latest_staged_file_is_published_and_staged_files_stay(spark):
     assert [tuple(r) for r in spark.read.option("header", True).csv(
         os.path.join(published, "average_waiting_time_minutes.csv")).collect()] == [("64", "12.5")]
     assert all(os.path.exists(os.path.join(staged, "bucket-a", k)) for k in files)
+
+
+def test_a_run_publishes_and_removes_only_its_own_staged_files(spark, sf0001):
+    from tests.conftest import rows_of_spark
+    from tramclock.operators import reports
+    from tramclock.plans.publication import publish_run
+    from tramclock.sinks import csv_export, publish
+
+    staged, published = tempfile.mkdtemp(prefix="staged-"), tempfile.mkdtemp(prefix="published-")
+    foreign = os.path.join(staged, "reports/results/average_waiting_minutes/other.csv")
+    os.makedirs(os.path.dirname(foreign))
+    with open(foreign, "w") as file:
+        file.write("a\n1\n")
+    facts, locations, routes = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("stops_feed", "locations", "routes"))
+    written = reports.four_reports(facts, locations, routes).persist()
+    done = publish_run(spark, written, staged, published)
+    assert {os.path.basename(path) for path in done} == set(publish.PUBLISHED_NAMES.values())
+    left = [name for _, _, names in os.walk(staged) for name in names if name.endswith(".csv") and not name.startswith(".")]
+    assert left == ["other.csv"]
+    by_line = csv_export.read_report_csv(spark, f"{published}/average_waiting_time_minutes.csv")
+    expected = written.where(written.report == reports.BY_LINE).select("route_name", "waiting_time")
+    assert rows_of_spark(by_line.select("route_name", by_line.waiting_time.cast("double"))) == rows_of_spark(expected)
+
+
+def test_stream_publishes_landed_files_once_and_never_older_ones(spark):
+    from tramclock.plans.publication import publish_stream
+
+    staged, published, events, run = (tempfile.mkdtemp(prefix="live-") for _ in range(4))
+    t = datetime.datetime(2024, 4, 1, 10)
+
+    def land(name: str, text: str, minutes: int, folder: str = "longest_waiting_time") -> None:
+        path = os.path.join(staged, "b", "results", folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as file:
+            file.write(text)
+        event = ("b", f"results/{folder}/{name}", t + datetime.timedelta(minutes=minutes))
+        spark.createDataFrame([event, event], "bucket string, key string, event_ts timestamp").coalesce(1).write.mode("append").parquet(events)
+
+    def run_stream() -> str:
+        source = spark.readStream.schema("bucket string, key string, event_ts timestamp").parquet(events)
+        return publish_stream(spark, source, run, staged, published)
+
+    def public() -> str:
+        with open(os.path.join(published, "longest_waiting_time.csv")) as file:
+            return file.read()
+
+    land("new.csv", "w\n9\n", 30)
+    land("x.csv", "w\n1\n", 50, "unknown")
+    log = run_stream()
+    assert public() == "w\n9\n"
+    land("late.csv", "w\n5\n", 10)
+    spark.sql(f"DROP TABLE {log}")  # As after a restart in a new process.
+    run_stream()
+    assert public() == "w\n9\n"
+    land("newest.csv", "w\n7\n", 40)
+    run_stream()
+    assert public() == "w\n7\n" and os.listdir(published).count("longest_waiting_time.csv") == 1
+    assert sorted(r.key.rsplit("/", 1)[1] for r in spark.table(log).collect()) == ["late.csv", "new.csv", "newest.csv"]
+
+
+def test_publication_log(spark, sf001):
+    from tests.conftest import assert_same, duck
+    from tramclock.plans import publication as jobs
+
+    assert_same(jobs.stream_publication(spark, sf001), duck(sf001), jobs.STREAM_PUBLICATION_SQL)

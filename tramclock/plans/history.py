@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramclock import runtime
+from tramclock import schemas
 from tramclock.operators import fact_quality, forecast, profiles, reports
 from tramclock.sinks import tables
 from tramclock.sources.tables import read_table
@@ -31,14 +31,12 @@ def fact_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_quality.scanned_facts(_facts(spark, tables_dir))
 
 
-def partition_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Facts filed by date and hour and registered for SQL readers: the partitions, with their file and row counts.
+def registered_partitions(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Register the date and hour folders of landed facts under ``folder`` for SQL readers; list them with their files and rows.
 
-    A partition is registered only once its files are complete.
+    Writers leave a folder complete or not at all, so what is registered is committed. Repeated, it adds new folders only.
     """
-    root = runtime.new_run_dir(spark, "partition_registration")
-    table = runtime.run_table(root, "landed_facts")
-    tables.replace_partitions(spark, table, root, _facts(spark, tables_dir), ("date", "hour"))
+    tables.register_folders(spark, table, folder, schemas.LANDED_FACTS, ("date", "hour"))
     return fact_quality.partition_inventory(spark.table(table))
 
 
@@ -194,10 +192,6 @@ SELECT coalesce(stop_id, '') AS stop_id, route_id, waiting_time, date, hour, {_S
 FROM stops_feed
 """
 
-PARTITION_REGISTRATION_SQL = """
-SELECT date, hour, count(DISTINCT file_name) AS files, count(*) AS rows FROM stops_feed GROUP BY date, hour
-"""
-
 STOP_ROUTE_TOTALS_SQL = """
 SELECT stop_id, route_id, CAST(sum(waiting_time) AS BIGINT) AS total, count(*) AS n FROM stops_feed GROUP BY ALL
 """

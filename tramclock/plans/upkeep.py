@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramclock import runtime
-from tramclock.functions import local_date, local_hour
+from tramclock.functions import file_stem_epoch, local_date, local_hour
+from tramclock.functions.time import LOCAL_SHIFT_S
 from tramclock.operators import reports as report_ops
 from tramclock.operators.fact_quality import scanned_facts
 from tramclock.operators.waits import accepted_wait
-from tramclock.plans.ingest import REPORT_REFRESH_SQL, ingest_snapshots, refresh_reports
+from tramclock.plans.ingest import REPORT_REFRESH_SQL, ingest_snapshots
 from tramclock.sinks import fact_store, publish, tables
 from tramclock.sources.tables import read_table
+from tramclock.streaming import ingest as stream
 
 LEDGER = "run_date date, files long, rejected long, facts long, total_facts long, longest_wait long"
 
@@ -66,6 +68,32 @@ def diff_reports(
     return changes
 
 
+def merge_fact_files(spark: SparkSession, landed: DataFrame, store: str, table: str) -> list[tuple]:
+    """Merge landed fact files, one for each snapshot, into few files per date and hour; returns the hours written.
+
+    A fact's snapshot time stands only in its file's name, so it becomes the column ``snapshot_ts``; nothing else changes.
+    Files merged before are skipped, and hours without new files stay untouched. Readers of ``table`` move to merged files
+    once these are complete, and a later process continues the store from its manifest.
+    """
+    columns = ["stop_id", "route_id", "waiting_time", "snapshot_ts", "date", "hour"]
+    facts = landed.withColumn("snapshot_ts", file_stem_epoch(F.col("file_name")) - LOCAL_SHIFT_S).select(*columns)
+    known = tables.open_partitioned(spark, table, f"{store}/facts")
+    if known:
+        merged = spark.table(table).select("date", "hour", "snapshot_ts").distinct()
+        facts = facts.join(merged, [facts[c].eqNullSafe(merged[c]) for c in merged.columns], "left_anti")
+    facts = facts.persist()
+    try:
+        hours = fact_store.touched_hours(facts)
+        if hours:
+            both = facts
+            if known:
+                both = facts.unionByName(spark.table(table).filter(tables.partition_filter(fact_store.HOURS, hours)))
+            tables.replace_partitions(spark, table, f"{store}/facts", both, fact_store.HOURS, values=hours)
+        return hours
+    finally:
+        facts.unpersist()
+
+
 def week_of(landed_ts: Column) -> Column:
     """The UTC Monday on or before an instant."""
     days = F.floor(F.unix_micros(landed_ts) / 86_400_000_000).cast("int")
@@ -75,7 +103,7 @@ def week_of(landed_ts: Column) -> Column:
 def run_weeks(spark: SparkSession, landed: DataFrame, locations: DataFrame, routes: DataFrame, store: str, table: str) -> DataFrame:
     """Run ingest and report refresh once for each week in which files landed, oldest first, over one store.
 
-    Returns the ledger: a row per run. A run in the ledger isn't repeated, and one that stopped before its entry was
+    Each run reads only its own week's files, and its reports come from all-time totals. Returns the ledger: a row per run. A run in the ledger isn't repeated, and one that stopped before its entry was
     written is simply run again.
     """
     first = landed.groupBy("file_name").agg(week_of(F.min("landed_ts")).alias("run_date"))
@@ -86,16 +114,22 @@ def run_weeks(spark: SparkSession, landed: DataFrame, locations: DataFrame, rout
     except AnalysisException:
         spark.createDataFrame([], LEDGER).write.parquet(f"{store}/ledger")
     before = max(done.values(), default=0)
+    totals_table = f"{table}_totals"
+
+    def hour_totals(merged: DataFrame, touched: list[tuple]) -> None:
+        stream.write_hour_totals_and_moves(merged, touched, totals_table, store)
+
     for week in weeks:
         if week.run_date in done:
             continue
-        in_week = week_of(F.col("landed_ts")) == F.lit(week.run_date)
-        outputs = ingest_snapshots(spark, landed.where(in_week), store, table)
-        facts = spark.table(table)
-        reports = refresh_reports(spark, facts, locations, routes, f"{store}/reports", stage=False)
-        longest = reports.where(F.col("report") == report_ops.LONGEST).first().waiting_time
-        total, rejected = facts.count(), spark.read.parquet(outputs["quarantine"]).where(in_week).count()
-        entry = (week.run_date, week.files, rejected, total - before, total, None if longest is None else int(longest))
+        monday = (week.run_date - date(1970, 1, 1)).days * 86_400
+        in_week = F.col("landed_ts").between(F.timestamp_seconds(F.lit(monday)), F.timestamp_micros(F.lit((monday + 7 * 86_400) * 1_000_000 - 1)))
+        outputs = ingest_snapshots(spark, landed.where(in_week), store, table, hour_totals)
+        totals = stream.all_time_totals(spark, store)
+        stream.publish_reports(spark, totals, locations, routes, f"{store}/reports")
+        total, longest = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.max("longest")).first()
+        rejected = spark.read.parquet(outputs["quarantine"]).where(in_week).count()
+        entry = (week.run_date, week.files, rejected, total - before, total, longest)
         spark.createDataFrame([entry], LEDGER).coalesce(1).write.mode("append").parquet(f"{store}/ledger")
         before = total
     return spark.read.schema(LEDGER).parquet(f"{store}/ledger")
@@ -113,6 +147,14 @@ def fact_history_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table).select(*fact_store.COLUMNS)
 
 
+def fact_store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed fact files merged by date and hour, read back as facts and total wait of each snapshot."""
+    store = runtime.new_run_dir(spark, "fact_store_compaction")
+    table = runtime.run_table(store, "merged_facts")
+    merge_fact_files(spark, read_table(spark, tables_dir, "stops_feed"), store, table)
+    return spark.table(table).groupBy("date", "hour", "snapshot_ts").agg(F.count("*").alias("facts"), F.sum("waiting_time").alias("total_wait"))
+
+
 def report_diff(spark: SparkSession, tables_dir: str, as_of: str | None = None, out: str | None = None) -> DataFrame:
     """Report rows that changed with the facts of the last day (or ``as_of``); ``out`` holds the published reports."""
     facts, locations, routes = (read_table(spark, tables_dir, name) for name in ("stops_feed", "locations", "routes"))
@@ -139,6 +181,12 @@ SELECT stem - 7200 AS snapshot_ts, stop_id, route_id, min(waiting_time) AS waiti
 FROM f GROUP BY stem, stop_id, route_id
 """
 
+FACT_STORE_COMPACTION_SQL = """
+SELECT date, hour, CAST(split_part(file_name, '.', 1) AS BIGINT) - 7200 AS snapshot_ts, count(*) AS facts,
+       CAST(sum(waiting_time) AS BIGINT) AS total_wait
+FROM stops_feed GROUP BY ALL
+"""
+
 _LATER = REPORT_REFRESH_SQL.replace("avg(waiting_time)", "sum(waiting_time) / count(*)")
 _EARLIER = _LATER.replace("FROM stops_feed", "FROM (FROM stops_feed WHERE date < (SELECT max(date) FROM stops_feed))")
 REPORT_DIFF_SQL = f"""

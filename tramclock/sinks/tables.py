@@ -126,6 +126,15 @@ def follow_manifest(spark: SparkSession, table: str, root: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def register_folders(spark: SparkSession, table: str, root: str, schema, partition_by: Sequence[str]) -> None:
+    """Register the partition folders that lie complete under ``root`` with the catalog; repeated, it adds only new ones."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({columns}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{root}'"
+    )
+    spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
+
+
 def replace_partitions(
     spark: SparkSession,
     table: str,
