@@ -93,3 +93,25 @@ def test_locations_csv_reads_float_coordinates(spark):
         fh.write('0701,"Piazza, Nord",43.81,11.2,Centro\n0702,Via,,,\n')
     rows = sorted(tuple(r) for r in read_locations_csv(spark, folder).collect())
     assert rows == [("0701", "Piazza, Nord", f32(43.81), f32(11.2), "Centro"), ("0702", "Via", None, None, None)]
+
+
+def test_large_members_come_in_batches(spark, monkeypatch):
+    from tramclock.sources import archives
+
+    monkeypatch.setattr(archives, "ROWS_PER_BATCH", 4)
+    folder = tempfile.mkdtemp(prefix="gtfs-")
+    _zip(folder, "gtfs_20240101.zip", {"stops.txt": "stop_name,stop_id\n" + "".join(f'"a\n{i}",{i}\n\n' for i in range(10)) + "short\n"})
+    with open(os.path.join(folder, "gtfs_20240101.zip"), "rb") as file:
+        batches = [*archives._member_batches("x", file.read(), "stops.txt", ["stop_id", "stop_name", "stop_lat"])]
+    assert [len(b) for b in batches] == [4, 4, 3]
+    rows = [row for batch in batches for row in batch]
+    assert rows[1] == {"archive": "x", "line_no": 3, "stop_id": "1", "stop_name": "a\n1", "stop_lat": None}
+    assert rows[-1] == {"archive": "x", "line_no": 21, "stop_id": None, "stop_name": "short", "stop_lat": None}
+
+
+def test_loader_counts_come_from_the_written_rows(spark, sf0001):
+    stops, replies = (spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")) for t in ("static_stops", "geocode_responses"))
+    out = tempfile.mkdtemp(prefix="counted-")
+    build_locations(spark, stops, replies, out, "counted_locations")
+    expected = dimensions.stop_load_count(dimensions.geocoded_stops_export(stops, replies)).collect()
+    assert spark.read.parquet(f"{out}/stop_load_count").collect() == expected and expected[0].rows_read > expected[0].rows_loaded > 0

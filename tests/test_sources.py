@@ -138,3 +138,15 @@ def test_landed_files_source_reads_binary_files(spark):
     files = feed.read_landed_files(spark, root)
     assert [r["file_name"] for r in files.collect()] == ["1600000000.pb"]
     assert feed.entities_of(feed.decode_files(files)).filter(F.col("entity_id") == "e1").count() == 1
+
+
+def test_narrow_decoding_gives_the_same_facts(spark, sf0001):
+    from tramclock import schemas
+
+    landed = spark.read.parquet(os.path.join(sf0001, "feed_files.parquet")).unionByName(_files(spark, {"1600000000.pb": FULL}))
+    whole, narrow = feed.decode_files(landed), feed.decode_files(landed, schemas.WAIT_FIELDS, vehicles=False)
+    for job in (waits.wait_facts, waits.route_id_rejects):
+        found, expected = (sorted(map(tuple, job(feed.entities_of(d)).collect()), key=repr) for d in (narrow, whole))
+        assert found == expected and (found or job is waits.route_id_rejects)
+    assert feed.rejects_of(narrow).count() == feed.rejects_of(whole).count() > 0
+    assert narrow.where("vehicle_position IS NOT NULL").count() == 0

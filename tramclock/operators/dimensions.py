@@ -138,12 +138,15 @@ def geocoded_stops_export(
     return geocoded_stops(stops, responses)
 
 
+def load_counts() -> list[Column]:
+    """Lines read by the stop loader (Non trovato included) and lines it loads, as aggregates of geocoded rows."""
+    loaded = F.when(F.col("neighborhood") != NOT_FOUND, 1)
+    return [F.count(F.lit(1)).alias("rows_read"), F.count(loaded).alias("rows_loaded")]
+
+
 def stop_load_count(geocoded: DataFrame) -> DataFrame:
-    """Lines read by the stop loader (Non trovato included) and lines it loads."""
-    return geocoded.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(F.col("neighborhood") != NOT_FOUND, 1)).alias("rows_loaded"),
-    )
+    """One row with the counts of ``load_counts``."""
+    return geocoded.agg(*load_counts())
 
 
 def _float_from_text(text: Column) -> Column:

@@ -1,7 +1,8 @@
 """Point-in-polygon assignment of stops to area polygons.
 
 Spark has no containment join, so the join is built from an equi-join and a filter: each polygon's
-bounding box is cut into grid cells, a point joins the polygons listing its cell, then their rings, and a ray-crossing
+bounding box is cut into grid cells, larger ones for larger polygons, a point joins the polygons listing one of the cells
+it lies in, then their rings, and a ray-crossing
 count over the polygon's edges keeps the polygons that contain it. Edges are half-open, so a point on
 an edge shared by two tiles lies in exactly one of them.
 """
@@ -13,28 +14,31 @@ from pyspark.sql import functions as F
 
 from tramclock.operators.dimensions import NOT_FOUND, clean_static_stops, first_line_per, latest_archive
 
-# Grid cell size in degrees: small enough that a point meets few candidate polygons, large enough
-# that a city-sized polygon spans few hundred cells.
+# Smallest grid cell in degrees. Each further size is twice as wide.
 CELL_DEG = 0.005
+# A polygon takes the smallest cells of which its bounding box is at most this many wide and high.
+CELLS_ACROSS = 16
 
 
-def _cell(v: Column, cell: float) -> Column:
-    return F.floor(v / F.lit(cell)).cast("bigint")
+def _cell(v: Column, cell: float, size: Column) -> Column:
+    return F.floor(v / (F.lit(cell) * F.pow(F.lit(2.0), size))).cast("bigint")
 
 
 def polygon_cells(areas: DataFrame, cell: float = CELL_DEG) -> DataFrame:
-    """One narrow row per (polygon, grid cell) its bounding box touches."""
+    """One narrow row per (polygon, grid cell) its bounding box touches, with the cell's size: few hundred for any polygon."""
     lons = F.transform("ring", lambda p: p["lon"])
     lats = F.transform("ring", lambda p: p["lat"])
-    boxed = areas.select(
-        "area_id",
-        _cell(F.array_min(lons), cell).alias("x0"), _cell(F.array_max(lons), cell).alias("x1"),
-        _cell(F.array_min(lats), cell).alias("y0"), _cell(F.array_max(lats), cell).alias("y1"),
+    across = F.greatest(F.array_max(lons) - F.array_min(lons), F.array_max(lats) - F.array_min(lats)) / (cell * CELLS_ACROSS)
+    size = F.ceil(F.log2(F.greatest(across, F.lit(1.0)))).cast("int")
+    boxed = areas.select("area_id", "ring", size.alias("size")).select(
+        "area_id", "size",
+        *(_cell(edge(lons), cell, F.col("size")).alias(name) for name, edge in (("x0", F.array_min), ("x1", F.array_max))),
+        *(_cell(edge(lats), cell, F.col("size")).alias(name) for name, edge in (("y0", F.array_min), ("y1", F.array_max))),
     )
     return (
         boxed.withColumn("cx", F.explode(F.sequence("x0", "x1")))
         .withColumn("cy", F.explode(F.sequence("y0", "y1")))
-        .select("area_id", "cx", "cy")
+        .select("area_id", "size", "cx", "cy")
     )
 
 
@@ -66,8 +70,11 @@ def inside(x: Column, y: Column, edges: Column) -> Column:
 
 def containing_areas(points: DataFrame, areas: DataFrame, cell: float = CELL_DEG) -> DataFrame:
     """(point id, area) pairs where the area's polygon contains the point; points have id, x, y."""
-    keyed = points.withColumn("cx", _cell(F.col("x"), cell)).withColumn("cy", _cell(F.col("y"), cell))
-    candidates = keyed.join(polygon_cells(areas, cell), ["cx", "cy"]).join(polygon_edges(areas), "area_id")
+    cells = polygon_cells(areas, cell)
+    sizes = cells.select(F.collect_set("size")).scalar()  # A dozen at most: the widest cells span the globe.
+    keyed = points.withColumn("size", F.explode(sizes))
+    keyed = keyed.withColumns({"cx": _cell(F.col("x"), cell, F.col("size")), "cy": _cell(F.col("y"), cell, F.col("size"))})
+    candidates = keyed.join(cells, ["size", "cx", "cy"]).join(polygon_edges(areas), "area_id")
     return candidates.filter(inside(F.col("x"), F.col("y"), F.col("edges"))).select(
         "id", "area_id", "level", "name"
     )

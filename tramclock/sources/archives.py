@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -22,38 +23,48 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from tramclock import schemas
 from tramclock.runtime import ship_package
 
+ROWS_PER_BATCH = 10_000
 
-def _member_text(content: bytes, member: str) -> tuple[str, str | None]:
-    """The member's text, and why it can't be read (null if it can)."""
+
+def _text(archive: zipfile.ZipFile, name: str) -> io.TextIOWrapper:
+    return io.TextIOWrapper(archive.open(name), encoding="utf-8-sig", newline="")
+
+
+def _readable(content: bytes, member: str) -> tuple[str, str | None]:
+    """The member's full name, and why it can't be read (null if it can). Reads it to the end, piece by piece."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            names = {n.rsplit("/", 1)[-1]: n for n in zf.namelist()}
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            names = {n.rsplit("/", 1)[-1]: n for n in archive.namelist()}
             if member not in names:
                 return "", "no such member"
-            return zf.read(names[member]).decode("utf-8-sig"), None
+            with _text(archive, names[member]) as text:
+                while text.read(1 << 20):
+                    pass
+            return names[member], None
     except UnicodeDecodeError:
         return "", "not UTF-8"
     except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
         return "", "unreadable archive"
 
 
-def _member_rows(archive: str, content: bytes, member: str, columns: list[str]) -> list[dict]:
-    text, _ = _member_text(content, member)
-    reader = csv.reader(io.StringIO(text, newline=""))
-    header = next(reader, None)
-    if header is None:
-        return []
-    position = {name.strip(): i for i, name in enumerate(header)}
-    rows = []
-    for line_no, fields in enumerate(reader, start=1):
-        if not fields:
-            continue
-        row = {"archive": archive, "line_no": line_no}
-        for c in columns:
-            i = position.get(c)
-            row[c] = fields[i] if i is not None and i < len(fields) else None
-        rows.append(row)
-    return rows
+def _member_batches(archive: str, content: bytes, member: str, columns: list[str]) -> Iterator[list[dict]]:
+    """The member's rows, at most ROWS_PER_BATCH at a time; none if it can't be read to its end."""
+    name, reason = _readable(content, member)
+    if reason:
+        return
+    with zipfile.ZipFile(io.BytesIO(content)) as opened, _text(opened, name) as text:
+        reader = csv.reader(text)
+        position = {field.strip(): i for i, field in enumerate(next(reader, []))}
+        places = [(c, position.get(c, sys.maxsize)) for c in columns]
+        rows = []
+        for line_no, fields in enumerate(reader, start=1):
+            if fields:
+                row = {c: fields[i] if i < len(fields) else None for c, i in places}
+                rows.append(row | {"archive": archive, "line_no": line_no})
+            if len(rows) == ROWS_PER_BATCH:
+                yield rows
+                rows = []
+        yield rows
 
 
 def read_archive_member(
@@ -71,8 +82,8 @@ def read_archive_member(
         for batch in batches:
             archives, contents = batch.column("archive"), batch.column("content")
             for i in range(batch.num_rows):
-                rows = _member_rows(archives[i].as_py(), contents[i].as_py() or b"", member, names)
-                yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+                for rows in _member_batches(archives[i].as_py(), contents[i].as_py() or b"", member, names):
+                    yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     return _archives(spark, path, glob).mapInArrow(unpack, out_schema)
 
@@ -83,7 +94,7 @@ def read_archive_rejects(spark: SparkSession, path: str, member: str, glob: str
     def reasons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive, content in zip(batch.column("archive").to_pylist(), batch.column("content")):
-                if reason := _member_text(content.as_py() or b"", member)[1]:
+                if reason := _readable(content.as_py() or b"", member)[1]:
                     yield pa.RecordBatch.from_pydict({"archive": [archive], "member": [member], "reason": [reason]})
 
     return _archives(spark, path, glob).mapInArrow(reasons, "archive string, member string, reason string")

@@ -11,32 +11,35 @@ protobuf defaults.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructField, StructType
 
 from tramclock import schemas
 from tramclock.runtime import ship_package
 from tramclock.functions import file_stem_epoch
 
-# Decoder output: the entity columns (landed time as epoch microseconds) and the reject columns.
-_DECODED = StructType(
-    [
-        StructField("file_name", StringType()),
-        StructField("landed_us", LongType()),
-        StructField("feed_ts", LongType()),
-        StructField("entity_id", StringType()),
-        StructField("is_deleted", BooleanType()),
-        StructField("trip_update", schemas.TRIP_UPDATE),
-        StructField("vehicle_position", schemas.VEHICLE_POSITION),
-        StructField("payload_size", LongType()),
-        StructField("reject_reason", StringType()),
-    ]
-)
+
+def _decoded(trip_update: StructType) -> StructType:
+    """Decoder output: the entity columns (landed time as epoch microseconds) and the reject columns."""
+    return StructType(
+        [
+            StructField("file_name", StringType()),
+            StructField("landed_us", LongType()),
+            StructField("feed_ts", LongType()),
+            StructField("entity_id", StringType()),
+            StructField("is_deleted", BooleanType()),
+            StructField("trip_update", trip_update),
+            StructField("vehicle_position", schemas.VEHICLE_POSITION),
+            StructField("payload_size", LongType()),
+            StructField("reject_reason", StringType()),
+        ]
+    )
+
 
 _INT64_MAX = (1 << 63) - 1
 
@@ -50,39 +53,24 @@ def _u64(msg, field: str):
     return v if v is None or v <= _INT64_MAX else None
 
 
-def _event(msg, field: str):
-    if not msg.HasField(field):
-        return None
-    ev = getattr(msg, field)
-    return {"delay": _opt(ev, "delay"), "time": _opt(ev, "time"), "uncertainty": _opt(ev, "uncertainty")}
-
-
-def _trip_update(tu) -> dict:
+def _reader(wanted: StructType, message) -> Callable[[object], dict]:
+    """Reads just the ``wanted`` fields of a message, given its descriptor, whatever else the message holds."""
     from tramclock.sources.gtfs_rt_schema import enum_name
 
-    trip = tu.trip
-    return {
-        "trip": {
-            "trip_id": _opt(trip, "trip_id"),
-            "start_time": _opt(trip, "start_time"),
-            "start_date": _opt(trip, "start_date"),
-            "schedule_relationship": enum_name("TripRelationship", _opt(trip, "schedule_relationship")),
-            "route_id": _opt(trip, "route_id"),
-            "direction_id": _opt(trip, "direction_id"),
-        },
-        "stop_time_update": [
-            {
-                "stop_sequence": _opt(u, "stop_sequence"),
-                "stop_id": _opt(u, "stop_id"),
-                "arrival": _event(u, "arrival"),
-                "departure": _event(u, "departure"),
-                "schedule_relationship": enum_name("StopRelationship", _opt(u, "schedule_relationship")),
-            }
-            for u in tu.stop_time_update
-        ],
-        "timestamp": _u64(tu, "timestamp"),
-        "delay": _opt(tu, "delay"),
-    }
+    def reader_of(name: str, kind: DataType) -> Callable[[object], object]:
+        field = message.fields_by_name[name]
+        if isinstance(kind, ArrayType):
+            each = _reader(kind.elementType, field.message_type)
+            return lambda msg: [each(part) for part in getattr(msg, name)]
+        if isinstance(kind, StructType):
+            inner = _reader(kind, field.message_type)
+            return lambda msg: inner(getattr(msg, name)) if msg.HasField(name) else None
+        if field.enum_type:
+            return lambda msg: enum_name(field.enum_type.name, _opt(msg, name))
+        return lambda msg: _u64(msg, name) if field.type == field.TYPE_UINT64 else _opt(msg, name)
+
+    readers = [(f.name, reader_of(f.name, f.dataType)) for f in wanted.fields]
+    return lambda msg: {name: read(msg) for name, read in readers}
 
 
 def _vehicle(vp) -> dict:
@@ -95,8 +83,10 @@ def _vehicle(vp) -> dict:
     }
 
 
-def decode_payload(file_name: str, landed_us: int | None, payload: bytes | None) -> list[dict]:
-    """Rows of one landed file: its entities, or a single reject row."""
+def decode_payload(
+    file_name: str, landed_us: int | None, payload: bytes | None, trip_update: Callable[[object], dict], vehicles: bool = True
+) -> list[dict]:
+    """Rows of one landed file: its entities, or a single reject row. ``trip_update`` reads a trip update's fields."""
     from google.protobuf.message import DecodeError
 
     from tramclock.sources.gtfs_rt_schema import message_classes
@@ -127,8 +117,8 @@ def decode_payload(file_name: str, landed_us: int | None, payload: bytes | None)
             feed_ts=feed_ts,
             entity_id=e.id,
             is_deleted=_opt(e, "is_deleted"),
-            trip_update=_trip_update(e.trip_update) if e.HasField("trip_update") else None,
-            vehicle_position=_vehicle(e.vehicle) if e.HasField("vehicle") else None,
+            trip_update=trip_update(e.trip_update) if e.HasField("trip_update") else None,
+            vehicle_position=_vehicle(e.vehicle) if vehicles and e.HasField("vehicle") else None,
         )
         for e in feed.entity
     ]
@@ -139,30 +129,33 @@ def decode_payload(file_name: str, landed_us: int | None, payload: bytes | None)
 _ROWS_PER_BATCH = 5000
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_DECODED)
-    rows: list[dict] = []
-    for batch in batches:
-        names, landed, payloads = batch.column("file_name"), batch.column("landed_us"), batch.column("payload")
-        for i in range(batch.num_rows):
-            rows.extend(decode_payload(names[i].as_py(), landed[i].as_py(), payloads[i].as_py()))
-            if len(rows) >= _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, schema=schema)
-                rows = []
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, schema=schema)
-
-
-def decode_files(files: DataFrame) -> DataFrame:
+def decode_files(files: DataFrame, trip_update: StructType = schemas.TRIP_UPDATE, vehicles: bool = True) -> DataFrame:
     """Decode landed files (file_name, landed_ts, payload) into entity rows and reject rows.
 
     Returns the decoder output with ``snapshot_ts`` taken from the file name (never the header clock)
-    and ``reject_reason`` null on entity rows.
+    and ``reject_reason`` null on entity rows. ``trip_update`` names the fields of trip updates to build, by
+    default all; without ``vehicles`` vehicle positions stay null.
     """
     ship_package(files.sparkSession)
-    decoded = files.select(
-        "file_name", F.unix_micros("landed_ts").alias("landed_us"), "payload"
-    ).mapInArrow(_decode_batches, _DECODED)
+    out_schema = _decoded(trip_update)
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from tramclock.sources.gtfs_rt_schema import message_classes
+
+        schema = to_arrow_schema(out_schema)
+        reader = _reader(trip_update, message_classes()["TripUpdate"].DESCRIPTOR)
+        rows: list[dict] = []
+        for batch in batches:
+            names, landed, payloads = batch.column("file_name"), batch.column("landed_us"), batch.column("payload")
+            for i in range(batch.num_rows):
+                rows.extend(decode_payload(names[i].as_py(), landed[i].as_py(), payloads[i].as_py(), reader, vehicles))
+                if len(rows) >= _ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                    rows = []
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    decoded = files.select("file_name", F.unix_micros("landed_ts").alias("landed_us"), "payload").mapInArrow(decode_batches, out_schema)
     return decoded.withColumn("snapshot_ts", file_stem_epoch(F.col("file_name"))).withColumn(
         "landed_ts", F.timestamp_micros("landed_us")
     )
