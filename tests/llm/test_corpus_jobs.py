@@ -144,6 +144,18 @@ def test_page_text_survives_names_and_open_heads():
     assert html_text.Page("<article>teaser</article><div>the real text of this page</div>").text(set()) == "teaser the real text of this page"
 
 
+def test_elements_without_end_tags():
+    # Made-up pages: long and deep ones must take neither much time nor memory.
+    page = html_text.Page("<ul class=a><li>one<ul><li>two<li>three</ul><li>four</ul><dl><dt>a<dd>b<dt>c</dl><table><tr><td>x<td>y<tr><td>z</table>")
+    assert page.text(set()) == "one two three four a b c x y z"
+    assert {path for path, *_, data in page.pieces if data == "four"} == {"/ul.a/li"}
+    assert {path for path, *_, data in page.pieces if data in "xyz"} == {"/table/tr/td"}
+    long_list = "<body><ul>" + "".join(f"<li>item {i}" for i in range(20_000))
+    assert len(html_text.style_nodes(long_list)) < 100_000
+    deep = "<div>deep " * 20_000 + "<p>end"
+    assert html_text.Page(deep).text(set()).endswith("deep end") and len(html_text.style_nodes(deep)) < 200
+
+
 def test_toxicity_on_unseen_spellings(spark, documents):
     # Invented insults and neutral words stand in for real ones.
     draw = random.Random(8)

@@ -9,6 +9,7 @@ furniture. Pages with the same main text count as one, so copies of an article d
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -46,6 +47,17 @@ ENDS_PARAGRAPH = {
     "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3", "h4", "h5",
     "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul",
 }
+#: Elements whose end tag may be left out: what they end when they start, and the elements that this never reaches beyond.
+ENDS_LIKE = {
+    **dict.fromkeys(["li"], ({"li"}, {"ul", "ol", "menu"})),
+    **dict.fromkeys(["dt", "dd"], ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(["option", "optgroup"], ({"option"}, {"select", "datalist"})),
+    **dict.fromkeys(["td", "th"], ({"td", "th"}, {"tr", "table"})),
+    **dict.fromkeys(["tr"], ({"tr"}, {"table"})),
+    **dict.fromkeys(["thead", "tbody", "tfoot"], ({"thead", "tbody", "tfoot", "tr"}, {"table"})),
+}
+#: Elements nested deeper than this count as part of the one at this depth when sites are compared.
+DEPTH = 64
 #: Share of the importance that further presentations of a path leave to its content.
 ATTENUATION = 0.9
 LOW_IMPORTANCE = 0.2
@@ -61,6 +73,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+        self.tags: Counter[str] = Counter()
         self.started, self.blocks = 0, [0]
         self.pieces: list[tuple[str, int, bool, str]] = []
         self.children: dict[str, list[str]] = {}
@@ -70,8 +83,10 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD_CONTENT:
             self.handle_endtag("head")
-        if tag in ENDS_PARAGRAPH and any(e[0] == "p" for e in self.open):
+        if tag in ENDS_PARAGRAPH:
             self.handle_endtag("p")
+        if tag in ENDS_LIKE:
+            self.end_like(*ENDS_LIKE[tag])
         if tag not in INLINE:
             self.handle_data(" ")
         if tag in VOID:
@@ -87,17 +102,35 @@ class Page(HTMLParser):
             siblings = self.children.setdefault(path, [])
             if siblings[-1:] != [name]:
                 siblings.append(name)
-            path = f"{path}/{name}"
+            if path.count("/") < DEPTH:
+                path = f"{path}/{name}"
             self.started += 1
         self.blocks.append(self.blocks[-1] if tag in INLINE else self.started)
         self.open.append((tag, path, inside or tag in MAIN, hidden))
+        self.tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
-        if at:
-            if any(e[0] not in INLINE for e in self.open[at:]):
-                self.handle_data(" ")
-            del self.open[at:], self.blocks[at:]
+        if self.tags[tag]:
+            self.end(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag))
+
+    def end_like(self, alike: set[str], limits: set[str]) -> None:
+        """End the outermost open element of the given kinds inside the nearest limit."""
+        if any(self.tags[tag] for tag in alike):
+            found = 0
+            for i in range(len(self.open) - 1, 0, -1):
+                if self.open[i][0] in limits:
+                    break
+                if self.open[i][0] in alike:
+                    found = i
+            if found:
+                self.end(found)
+
+    def end(self, at: int) -> None:
+        """End the open element at this place, and all within it."""
+        if any(e[0] not in INLINE for e in self.open[at:]):
+            self.handle_data(" ")
+        self.tags.subtract(e[0] for e in self.open[at:])
+        del self.open[at:], self.blocks[at:]
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and data.strip():
@@ -144,11 +177,14 @@ def style_nodes(html: str | None) -> list[tuple[str, bool, int, int]]:
     """
     page = Page(html or "")
     main, found = digest(page.text(set())), set()
+    styles = {path: digest(" ".join(names)) for path, names in page.children.items()}
+    childless = digest("")
     for (path, _), text in page.texts().items():
         if text:
+            value = digest(text)
             for branch in branches(path):
-                found.add((branch, True, digest(text), main))
-                found.add((branch, False, digest(" ".join(page.children.get(branch, []))), main))
+                found.add((branch, True, value, main))
+                found.add((branch, False, styles.get(branch, childless), main))
     return sorted(found)
 
 
