@@ -24,6 +24,9 @@ def test_search_equals_brute_force(spark):
         best = sorted((-int(s), j) for s, j in zip(scores, ids) if j != i)[:5]
         expected |= {(i, rank + 1, j, -s) for rank, (s, j) in enumerate(best)}
     assert {tuple(r) for r in found.collect()} == expected
+    large = [(0, [1 << 40, 1]), (20, [-9, 3]), (21, [7, 1 << 35])]
+    found = vector_search.top_k(spark.createDataFrame(large, "vec_id long, vector array<long>"), F.col("vec_id") == 0, 5)
+    assert {tuple(r) for r in found.collect()} == {(0, 1, 21, (7 << 40) + (1 << 35)), (0, 2, 20, 3 - (9 << 40))}
     few = vector_search.top_k(spark.createDataFrame(rows[:3], "vec_id long, vector array<long>"), F.col("vec_id") == 0, 5)
     assert few.count() == 2
     assert vector_search.top_k(spark.createDataFrame([], "vec_id long, vector array<long>"), F.lit(True), 5).count() == 0

@@ -30,8 +30,8 @@ NO_ID = np.iinfo(np.int64).max
 
 
 def matrix(packed: bytes, dimensions: int) -> np.ndarray:
-    """Rows of packed integer vectors; floats hold the products exactly while these stay below 2**53."""
-    return np.frombuffer(packed, "<i4").reshape(-1, dimensions).astype(np.float64)
+    """Rows of packed vectors of whole numbers, kept as floats: scores are exact while they stay below 2**53."""
+    return np.frombuffer(packed, "<f8").reshape(-1, dimensions)
 
 
 def pivot_distances(vectors: np.ndarray, heights: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -71,9 +71,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     def key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("vector").to_pylist()
-            ints = np.array([r + [0] * (dimensions - len(r)) for r in rows], "<i4").reshape(-1, dimensions)
+            ints = np.array([r + [0] * (dimensions - len(r)) for r in rows], "<f8").reshape(-1, dimensions)
             heights = np.sqrt(np.maximum(longest - batch.column("length2").to_numpy(), 0))
-            distances = pivot_distances(ints.astype(float), heights, pivots)
+            distances = pivot_distances(ints, heights, pivots)
             nearest = distances.argmin(1)
             columns = [
                 batch.column("vec_id"), batch.column("is_query"), pa.array(nearest.astype(np.int32)),
@@ -130,7 +130,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                     for p in range(len(pivots))
                 ]
                 yield pa.RecordBatch.from_pylist([{
-                    "block": slab["slab"], "own": own.tobytes(), "queries": queries.astype("<i4").tobytes(),
+                    "block": slab["slab"], "own": own.tobytes(), "queries": queries.tobytes(),
                     "bounds": bounds.tobytes(), "visits": visits,
                 }], schema=block_schema)
 
