@@ -11,7 +11,6 @@ from tramclock.llm import (
     bpe, context_tree, fingerprints, html_text, lexical_search, mixing, near_duplicates, ngram_join, personal_data, sharding, toxicity,
     vector_search, whitening,
 )
-from tramclock.llm.scratch import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
