@@ -56,7 +56,7 @@ def test_longest_waits_top_k_shuffles_only_candidate_rows(spark, sf001):
 
 def test_rings_are_joined_once_per_polygon(spark, sf001):
     areas = spark.read.parquet(os.path.join(sf001, "areas.parquet"))
-    assert polygon_cells(areas).columns == ["area_id", "cx", "cy"]
+    assert polygon_cells(areas).columns == ["area_id", "size", "cx", "cy"]
     assert polygon_edges(areas).count() == areas.count()
 
 
