@@ -7,9 +7,11 @@ import os
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -132,19 +134,80 @@ def test_language_model_scores(spark, documents, no_documents):
     assert context_tree.score_documents(no_documents.withColumn("held_out", F.lit(False))).count() == 0
 
 
-def test_context_tree_is_a_distribution_and_learns():
-    words = [b"the", b"then", b"there", b"cat"]
-    owner, byte, contexts = context_tree.byte_contexts(words)
-    counts = []
-    for context in contexts:
-        reach = context >= 0
-        keys, n = np.unique(context[reach] << 8 | byte[reach], return_counts=True)
-        counts.append((keys >> 8, keys & 255, n * 50))
-    tree = context_tree.ContextTree.fit(counts)
-    # Probabilities of all bytes that may follow a word's start add up to one; a space after each is divided out.
-    first = sum(10 ** (tree.code([bytes([b])])[0] - tree.code([bytes([b]) + b"q"])[0] * 0) for b in range(256) if b != 32)
-    assert first <= 1
-    assert tree.code([b"the"])[0] > tree.code([b"teh"])[0] > tree.code([b"\xff\xfe\xfd"])[0]
+def plain_context_tree(training: list[str], text: str) -> float:
+    """Log10 probability of a text, worked out one bit at a time by recursion over contexts."""
+    depth = context_tree.DEPTH
+
+    def choices(text: str):
+        data = b"\n" * depth + b" ".join([*text.encode().lower().split(), b"\n"])
+        for i in range(depth, len(data)):
+            bits = f"{data[i]:08b}"
+            for at in range(8):
+                yield data[i - depth : i], bits[:at], int(bits[at])
+
+    counts, longer = defaultdict(lambda: [0, 0]), defaultdict(set)
+    for context, prefix, bit in (choice for known in training for choice in choices(known)):
+        for start in range(depth + 1):
+            counts[context[start:], prefix][bit] += 1
+            if start:
+                longer[context[start:], prefix].add(context[start - 1 :])
+
+    @cache
+    def weigh(context: bytes, prefix: str) -> tuple[float, float]:
+        """Log weighted probability of the node, and the weight of stopping there."""
+        zeros, ones = counts[context, prefix]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if len(context) == depth:
+            return own, 1.0
+        split = sum(weigh(c, prefix)[0] for c in longer[context, prefix])
+        both = max(own, split) + math.log((math.exp(own - max(own, split)) + math.exp(split - max(own, split))) / 2)
+        return both, math.exp(own - both) / 2
+
+    total = 0.0
+    for context, prefix, bit in choices(text):
+        one = 0.5
+        for start in range(depth + 1):
+            if (context[start:], prefix) in counts:
+                zeros, ones = counts[context[start:], prefix]
+                own, stop = (ones + 0.5) / (zeros + ones + 1), weigh(context[start:], prefix)[1]
+                deepest = start == 0 or (context[start - 1 :], prefix) not in counts
+                one = own if deepest else stop * own + (1 - stop) * one
+        total += math.log10(one if bit else 1 - one)
+    return total
+
+
+def test_context_tree_equals_plain_version(spark, monkeypatch):
+    training = ["The cat sat on the mat", "the dog sat on the log, the cat on the dog", "", "È già l'ora"]
+    held_out = ["the cat sat on the dog", "dog the on sat cat the", "zebra", "È l'ora del cat", ""]
+    rows = [(1, t, False) for t in training] + [(None, t, True) for t in held_out] + [(2, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    expected = sorted(plain_context_tree([*training, ""], text or "") for _, text, _ in rows)
+    # A second pass leaves most runs to the join.
+    for frequent in (context_tree.FREQUENT_RUNS, 20):
+        monkeypatch.setattr(context_tree, "FREQUENT_RUNS", frequent)
+        found = sorted(r.score for r in context_tree.score_documents(documents).collect())
+        assert np.allclose(found, expected, rtol=1e-8)
+    assert plain_context_tree(training, held_out[0]) > plain_context_tree(training, held_out[1])
+
+
+def test_runs_do_not_depend_on_slices(monkeypatch):
+    texts = ["one two three " * 20, None, "", "four"]
+
+    def runs():
+        return [(int(r), int(o)) for run, owner in context_tree.byte_runs(texts) for r, o in zip(run, owner)]
+
+    whole = runs()
+    monkeypatch.setattr(context_tree, "SLICE", 7)
+    assert runs() == whole and len(whole) == sum(len(b" ".join(context_tree.words_of(t))) for t in texts)
+
+
+def test_branches_stay_whole(monkeypatch):
+    monkeypatch.setattr(context_tree, "BRANCHES", 4)
+    run = np.repeat(np.arange(6), [1, 9, 2, 2, 1, 5]) << context_tree.BRANCH_BITS | np.arange(20)
+    batches = [pa.RecordBatch.from_arrays([pa.array(run[i : i + 3]), pa.array(run[i : i + 3] * 0 + 1)], names=["run", "n"]) for i in range(0, 20, 3)]
+    groups = [found for found, _ in context_tree.branch_batches(iter(batches))]
+    branches = [set(group >> context_tree.BRANCH_BITS) for group in groups]
+    assert (np.concatenate(groups) == run).all() and len(groups) > 1 and sum(map(len, branches)) == len(set.union(*branches))
 
 
 def test_digest_of_long_word():

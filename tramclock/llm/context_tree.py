@@ -1,37 +1,45 @@
 """Language-model scores by context-tree weighting over bytes.
 
 A text is its lower-cased words, each followed by a space, and an end mark. Every byte is split into eight binary
-choices. For each choice the bytes before it in the word, none up to DEPTH of them, give a chain of contexts, each
-with a Krichevsky-Trofimov estimate from the training words. Context-tree weighting mixes the estimates of all
-depths by how well each context explained the training words. The result is a code length for every byte.
-
-A word's probability depends on that word alone. So the corpus is first reduced to a vocabulary with counts, the
-model codes each distinct word once, and documents look their words up: frequent words in a small table that
-every task holds, all others by a join.
+choices. For each choice the bytes before it in the running text, none up to DEPTH of them, give a chain of contexts,
+each with a Krichevsky-Trofimov estimate from the training texts. Context-tree weighting mixes the estimates of all
+depths by how well each context explained the training texts. The result is a code length for every byte.
+
+A byte's probability depends on itself and the DEPTH bytes before it alone. So the corpus is first reduced to its
+distinct runs of DEPTH + 1 bytes with counts, the model codes each run once, and documents look their runs up:
+frequent ones in a small table that every task holds, all others by a join. No context is left out, so the model grows
+with the corpus. Contexts that end in the same ROOT bytes form a branch of the tree, which one task fits on its own; the
+trunk above the branches has at most 256 ** ROOT nodes.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramclock.llm.scratch import stored
 from tramclock.runtime import ship_package
 
 DEPTH = 6
-#: A context is kept if it holds at least this share of the training bytes, which bounds the model's size for any corpus.
-LEAST_SHARE = 2.0**-18
-#: Words in the table that every task holds.
+ROOT = 2
+#: Words, and runs of bytes, in the tables that every task holds.
 FREQUENT = 50_000
+FREQUENT_RUNS = 2_000_000
 #: Distinct words that a task counts before it hands them on.
 COUNTED = 400_000
+#: Bytes, and distinct runs, that a task works on at once.
+SLICE = 1 << 22
+BRANCHES = 1 << 19
+#: Bits of a run below the context that names its branch.
+BRANCH_BITS = 8 * (DEPTH + 1 - ROOT)
 #: The end of a text, coded as a word of its own. No word holds a line break.
 END = b"\n"
 
@@ -41,11 +49,40 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode(errors="replace").lower().split(), END]
 
 
+def byte_runs(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte with the DEPTH bytes before it as one number, nearest first and the byte itself last, and its text's index.
+
+    A text starts as if after end marks. Runs come in slices, so that long texts take little memory.
+    """
+
+    def runs() -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.array([len(part) for part in parts])
+        codes = np.frombuffer(b"".join(parts), np.uint8)
+        run = codes[DEPTH:].astype(np.int64)
+        for back in range(1, DEPTH + 1):
+            run |= codes[DEPTH - back : len(codes) - back].astype(np.int64) << 8 * (DEPTH + 1 - back)
+        whole = np.ones(len(codes), bool)
+        whole[((np.cumsum(lengths) - lengths)[:, None] + np.arange(DEPTH)).ravel()] = False
+        return run[whole[DEPTH:]], np.repeat(owners, lengths - DEPTH)
+
+    parts, owners, size = [], [], 0
+    for owner, text in enumerate(texts):
+        data = END * DEPTH + b" ".join(words_of(text))
+        for start in range(0, len(data) - DEPTH, SLICE):
+            parts.append(data[start : start + SLICE + DEPTH])
+            owners.append(owner)
+            size += len(parts[-1])
+            if size >= SLICE:
+                yield runs()
+                parts, owners, size = [], [], 0
+    if parts:
+        yield runs()
+
+
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series at x + 8, brought back by the recurrence."""
-    shift = sum(np.log(x + i) for i in range(8))
     y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - np.log(math.prod(x + i for i in range(8)))
 
 
 def kt_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -53,94 +90,51 @@ def kt_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - math.log(math.pi)
 
 
-def byte_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """For each coded byte: its word's index, the byte, and per depth the context before it (-1: beyond the word)."""
-    lengths = np.array([len(w) + 2 for w in words], np.int64)
-    codes = np.frombuffer(b"".join(b" " + w + b" " for w in words), np.uint8).astype(np.int64)
-    place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    coded = np.flatnonzero(place > 0)
-    contexts, context = [np.zeros(len(coded), np.int64)], np.zeros(len(coded), np.int64)
-    for depth in range(1, DEPTH + 1):
-        reach = place[coded] >= depth
-        context = np.where(reach, context | codes[np.maximum(coded - depth, 0)] << 8 * (depth - 1), context)
-        contexts.append(np.where(reach, context, -1))
-    return np.repeat(np.arange(len(words)), lengths)[coded], codes[coded], contexts
-
-
 @dataclass
-class ContextTree:
-    """Per depth the kept contexts, and for each of their binary nodes its counts and the weight of stopping there."""
+class Level:
+    """Binary nodes of one depth: bits seen, those that were one, the log weighted probability and the weight of stopping here."""
 
-    contexts: list[np.ndarray]
-    nodes: list[np.ndarray]
-    ones: list[np.ndarray]
-    stops: list[np.ndarray]
+    total: np.ndarray
+    ones: np.ndarray
+    weighted: np.ndarray
+    stop: np.ndarray
 
     @classmethod
-    def fit(cls, counts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> ContextTree:
-        """``counts``: for each depth the context, next byte and how often they met."""
-        tree = cls([], [], [], [])
-        totals, blocks = [], []
-        for context, byte, count in counts:
-            known = np.unique(context)
-            at = np.searchsorted(known, context)
-            keys, sums = [], []
-            for bit in range(8):
-                node = at * 256 + ((1 << bit) | (byte >> (8 - bit)))
-                keys.append(node)
-                sums.append(np.stack([count, count * (byte >> (7 - bit) & 1)]))
-            nodes, owner = np.unique(np.concatenate(keys), return_inverse=True)
-            both = np.concatenate(sums, axis=1)
-            total, ones = (np.bincount(owner, row, minlength=len(nodes)) for row in both)
-            tree.contexts.append(known)
-            tree.nodes.append(nodes)
-            tree.ones.append((ones + 0.5) / (total + 1))
-            totals.append((total, ones))
-            blocks.append(kt_block(total - ones, ones))
-        weighted = blocks[-1]
-        tree.stops.insert(0, np.ones(len(weighted)))
-        for depth in range(len(counts) - 2, -1, -1):
-            total, ones = totals[depth]
-            below_total, below_ones = totals[depth + 1]
-            shorter = tree.contexts[depth + 1] & ((1 << 8 * depth) - 1)
-            above = np.searchsorted(tree.contexts[depth], shorter)[tree.nodes[depth + 1] // 256]
-            parent = np.searchsorted(tree.nodes[depth], above * 256 + tree.nodes[depth + 1] % 256)
-            size = len(total)
-            other = total - np.bincount(parent, below_total, minlength=size)
-            other_ones = ones - np.bincount(parent, below_ones, minlength=size)
-            split = np.bincount(parent, weighted, minlength=size) + kt_block(np.maximum(other - other_ones, 0), np.maximum(other_ones, 0))
-            tree.stops.insert(0, 1 / (1 + np.exp(np.clip(split - blocks[depth], -700, 700))))
-            weighted = np.logaddexp(blocks[depth], split) - math.log(2)
-        return tree
-
-    def code(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word with the space after it."""
-        if not words:
-            return np.empty(0)
-        owner, byte, contexts = byte_contexts(words)
-        # The longest context tells all shorter ones, so each pair of it and a byte is coded once.
-        _, first, back = np.unique(np.maximum.reduce(contexts) << 8 | byte, return_index=True, return_inverse=True)
-        byte, contexts = byte[first], [c[first] for c in contexts]
-        found = []
-        for known, context in zip(self.contexts, contexts):
-            at = np.minimum(np.searchsorted(known, context), len(known) - 1)
-            found.append(np.where(known[at] == context, at, -1))
-        total = np.zeros(len(byte))
-        for bit in range(8):
-            prefix, value = (1 << bit) | (byte >> (8 - bit)), byte >> (7 - bit) & 1
-            mixed = np.full(len(byte), 0.5)
-            deeper = np.zeros(len(byte), bool)
-            for depth in range(len(self.contexts) - 1, -1, -1):
-                nodes, key = self.nodes[depth], found[depth] * 256 + prefix
-                at = np.minimum(np.searchsorted(nodes, key), len(nodes) - 1)
-                seen = (found[depth] >= 0) & (nodes[at] == key)
-                one = np.where(seen, self.ones[depth][at], 0.5)
-                own = np.where(value == 1, one, 1 - one)
-                stop = np.where(seen, self.stops[depth][at], 0.5)
-                mixed = np.where(found[depth] < 0, mixed, np.where(deeper, stop * own + (1 - stop) * mixed, own))
-                deeper |= found[depth] >= 0
-            total += np.log10(mixed)
-        return np.bincount(owner, total[back], minlength=len(words))
+    def fit(cls, total: np.ndarray, ones: np.ndarray, split: np.ndarray | None) -> Level:
+        """``split``: log probability that the next depth's contexts give together, None at the greatest depth."""
+        block = kt_block(total - ones, ones)
+        if split is None:
+            return cls(total, ones, block, np.ones(len(total)))
+        return cls(total, ones, np.logaddexp(block, split) - math.log(2), 1 / (1 + np.exp(np.clip(split - block, -700, 700))))
+
+    def mix(self, node: np.ndarray, deeper: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Probability of a one at ``node``, given that of the next depth; contexts never seen there predict as this one."""
+        own = (self.ones[node] + 0.5) / (self.total[node] + 1)
+        return np.where(known, self.stop[node] * own + (1 - self.stop[node]) * deeper, own)
+
+
+def shorter(node: np.ndarray) -> np.ndarray:
+    """The same binary choice after a context without its farthest byte, the last one before the bits."""
+    return node >> 16 << 8 | node & 255
+
+
+def fit_branches(run: np.ndarray, n: np.ndarray, bit: int) -> tuple[np.ndarray, list[tuple[Level, np.ndarray]]]:
+    """Fit one binary choice of whole branches, from depth DEPTH up to ROOT.
+
+    Gives the keys of the nodes at depth ROOT (context, then the byte's bits so far) and, deepest first, each depth's
+    nodes with every run's place among them.
+    """
+    byte = run & 255
+    key = run >> 8 << 8 | 1 << bit | byte >> (8 - bit)
+    total, ones, split, place, levels = n, n * (byte >> (7 - bit) & 1), None, None, []
+    for depth in range(DEPTH, ROOT - 1, -1):
+        nodes, parent = np.unique(key, return_inverse=True)
+        total, ones = (np.bincount(parent, counts, len(nodes)) for counts in (total, ones))
+        level = Level.fit(total, ones, None if split is None else np.bincount(parent, split, len(nodes)))
+        place = parent if place is None else parent[place]
+        levels.append((level, place))
+        key, split = shorter(nodes), level.weighted
+    return nodes, levels
 
 
 def vocabulary(documents: DataFrame) -> DataFrame:
@@ -166,88 +160,164 @@ def vocabulary(documents: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_tree(words: DataFrame) -> ContextTree:
-    """Fit the tree on a vocabulary (word, n): count contexts in the tasks, keep those with LEAST_SHARE of all bytes."""
+def branch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted runs and their counts, regrouped so that no branch is cut."""
+    held, size, enough = [], 0, BRANCHES
+    for batch in batches:
+        held.append((batch.column("run").to_numpy(), batch.column("n").to_numpy()))
+        size += len(batch)
+        if size >= enough:
+            run, n = map(np.concatenate, zip(*held))
+            cut = int(np.searchsorted(run, run[-1] >> BRANCH_BITS << BRANCH_BITS))
+            if cut:
+                yield run[:cut], n[:cut]
+            held, size = [(run[cut:], n[cut:])], len(run) - cut
+            enough = max(BRANCHES, 2 * size)
+    if size:
+        yield tuple(map(np.concatenate, zip(*held)))
 
-    def context_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def run_counts(documents: DataFrame) -> DataFrame:
+    """Every distinct run of ``documents`` (text, held_out) with its count in the training texts."""
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner, byte, contexts = byte_contexts(batch.column("word").to_pylist())
-            weight = batch.column("n").to_numpy()[owner]
-            for depth, context in enumerate(contexts):
-                reach = context >= 0
-                keys, at = np.unique(context[reach] << 8 | byte[reach], return_inverse=True)
-                sums = np.bincount(at, weight[reach], minlength=len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), depth, np.int32)), pa.array(keys), pa.array(sums)], names=["depth", "key", "n"])
-
-    pairs = words.where("n > 0").mapInArrow(context_batches, "depth int, key long, n long").groupBy("depth", "key").agg(F.sum("n").alias("n"))
-    pairs = stored(pairs.withColumn("context", F.shiftright("key", 8)), "context-counts")
-    coded = pairs.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    kept = pairs.groupBy("depth", "context").agg(F.sum("n").alias("held")).where(F.col("held") >= coded * LEAST_SHARE)
-    rows = pairs.join(kept, ["depth", "context"]).select("depth", "context", F.expr("key & 255").alias("byte"), "n").toArrow()
-    depth, context, byte, n = (rows.column(c).to_numpy() for c in rows.column_names)
-    return ContextTree.fit([(context[depth == d], byte[depth == d], n[depth == d]) for d in range(DEPTH + 1) if (depth == d).any()])
+            texts, held_out = batch.column("text"), batch.column("held_out")
+            for learned, chosen in ((1, texts.filter(pc.invert(held_out))), (0, texts.filter(held_out))):
+                for run, _ in byte_runs(text.as_py() for text in chosen):
+                    distinct, n = np.unique(run, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n * learned)], names=["run", "n"])
+
+    return documents.select("text", "held_out").mapInArrow(count_batches, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+
+
+def fit_trunk(branches: DataFrame) -> list[Level]:
+    """Levels from depth ROOT - 1 up to 0, every possible node in its place; only their sums reach Spark's driver."""
+
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, n in branch_batches(batches):
+            for bit in range(8):
+                nodes, levels = fit_branches(run, n, bit)
+                above, parent = np.unique(shorter(nodes), return_inverse=True)
+                top = levels[-1][0]
+                sums = [pa.array(np.bincount(parent, values, len(above))) for values in (top.total, top.ones, top.weighted)]
+                yield pa.RecordBatch.from_arrays([pa.array(above), *sums], names=["node", "total", "ones", "split"])
+
+    rows = branches.mapInArrow(sum_batches, "node long, total double, ones double, split double").groupBy("node")
+    rows = rows.agg(*(F.sum(c).alias(c) for c in ("total", "ones", "split"))).toArrow()
+    node, *sums = (rows.column(c).to_numpy() for c in rows.column_names)
+    sums = [np.bincount(node, values, 256**ROOT) for values in sums]
+    trunk = [Level.fit(*sums)]
+    for depth in range(ROOT - 1, 0, -1):
+        parent = shorter(np.arange(256 ** (depth + 1)))
+        sums = [np.bincount(parent, values, 256**depth) for values in (trunk[-1].total, trunk[-1].ones, trunk[-1].weighted)]
+        trunk.append(Level.fit(*sums))
+    return trunk
+
+
+def coded_runs(counts: DataFrame) -> DataFrame:
+    """Add ``coded`` to runs and their counts: the log10 probability of the run's last byte after the others."""
+    branches = counts.select("run", "n").repartition(F.shiftright("run", BRANCH_BITS)).sortWithinPartitions("run")
+    trunk = fit_trunk(branches)
+
+    def code_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, n in branch_batches(batches):
+            coded = np.zeros(len(run))
+            for bit in range(8):
+                byte = run & 255
+                one, known = np.full(len(run), 0.5), np.zeros(len(run), bool)
+                places = [(level, run >> 8 * (DEPTH + 1 - depth) << 8 | 1 << bit | byte >> (8 - bit)) for depth, level in zip(range(ROOT - 1, -1, -1), trunk)]
+                for level, node in fit_branches(run, n, bit)[1] + places:
+                    one, known = level.mix(node, one, known), level.total[node] > 0
+                coded += np.log10(np.where(byte >> (7 - bit) & 1, one, 1 - one))
+            yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(n), pa.array(coded)], names=["run", "n", "coded"])
+
+    return branches.mapInArrow(code_batches, "run long, n long, coded double")
+
+
+def frequent_runs(coded: DataFrame) -> Column:
+    """Whether a run is among the most frequent, at most FREQUENT_RUNS of them."""
+    size = F.floor(8 * F.log2("n"))
+    least, held = None, 0
+    for row in coded.where("n > 0").groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        held += row["count"]
+        if held > FREQUENT_RUNS:
+            break
+        least = row["size"]
+    return F.coalesce(size >= F.lit(least), F.lit(False))
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
     """Code every text of ``documents`` (doc_id, text, held_out), learning from those not held out.
 
-    Gives doc_id, held_out, n_tokens, n_known, train_tokens, base_score (smoothed word frequencies) and score (the
-    context tree), both as log10 probabilities. A null text is empty, and an empty text is its end mark alone. Rows that
-    share a doc_id are scored together. Without training texts every byte costs eight bits.
+    Gives one row per row: doc_id, held_out, n_tokens, n_known, train_tokens, base_score (smoothed word frequencies) and
+    score (the context tree), both as log10 probabilities. A null text is empty, and an empty text is its end mark alone.
+    Without training texts every byte costs eight bits.
     """
     spark = documents.sparkSession
     ship_package(spark)
     documents = documents.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     words = stored(vocabulary(documents), "vocabulary")
     trained, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    tree = fit_tree(words) if trained else None
-
-    def code_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            found = batch.to_pylist()
-            yield pa.array(tree.code(found) if tree else np.array([-8 * (len(w) + 1) * math.log10(2) for w in found]), pa.float64())
-
-    base = F.log10((F.col("n") + 0.5) / F.lit(trained + 0.5 * (distinct + 1)))
-    coded = words.select("word", "n", base.alias("base"), F.arrow_udf(code_batches, "double")("word").alias("coded"))
-    coded = stored(coded, "coded-words")
-    top = coded.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    frequent = spark.sparkContext.broadcast({w: (int(n > 0), b, c) for w, n, b, c in zip(*(top.column(x).to_pylist() for x in top.column_names))})
+    words = words.withColumn("base", F.log10((F.col("n") + 0.5) / F.lit(trained + 0.5 * (distinct + 1))))
+    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    runs = stored(coded_runs(stored(run_counts(documents), "run-counts")), "coded-runs")
+    often = frequent_runs(runs)
+    top_runs = runs.where(often).select("run", "coded").orderBy("run").toArrow()
+    frequent = spark.sparkContext.broadcast((
+        {w: (int(n > 0), b) for w, n, b in zip(*(top.column(c).to_pylist() for c in ("word", "n", "base")))},
+        np.append(top_runs.column("run").to_numpy(), -1), np.append(top_runs.column("coded").to_numpy(), 0.0),
+    ))
 
     def lookup_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        """Sums over each text's frequent words, and its other words with their counts."""
-        table = frequent.value
+        """Sums over each text's frequent words and runs, then its other words with their counts and its other runs."""
+        known_words, known_runs, codes = frequent.value
         for texts in batches:
             sums, offsets, rare, times = [], [0], [], []
             for text in texts:
                 words = words_of(text.as_py())
-                known, base, coded = 0, 0.0, 0.0
+                known, base = 0, 0.0
                 for word, n in Counter(words).items():
-                    if entry := table.get(word):
-                        known, base, coded = known + n * entry[0], base + n * entry[1], coded + n * entry[2]
+                    if entry := known_words.get(word):
+                        known, base = known + n * entry[0], base + n * entry[1]
                     else:
                         rare.append(bytes(word))
                         times.append(n)
                 offsets.append(len(rare))
-                sums.append((len(words), known, base, coded))
+                sums.append((len(words), known, base))
+            coded, others, owners = np.zeros(len(texts)), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for run, owner in byte_runs(text.as_py() for text in texts):
+                each, back = np.unique(run, return_inverse=True)
+                at = np.searchsorted(known_runs[:-1], each)
+                found = known_runs[at] == each
+                coded += np.bincount(owner, np.where(found, codes[at], 0)[back], len(texts))
+                others.append(run[~found[back]])
+                owners.append(owner[~found[back]])
+            ends = np.searchsorted(np.concatenate(owners), np.arange(len(texts) + 1)).astype(np.int32)
             listed = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(times, pa.int64())], names=["word", "times"])
             yield pa.StructArray.from_arrays(
-                [*(pa.array(c, t) for c, t in zip(zip(*sums), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), listed)],
-                names=["n_tokens", "known", "base", "coded", "rare"],
+                [
+                    *(pa.array(c, t) for c, t in zip(zip(*sums), (pa.int64(), pa.int64(), pa.float64()))), pa.array(coded),
+                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), listed), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(others))),
+                ],
+                names=["n_tokens", "known", "base", "coded", "words", "runs"],
             )
 
-    lookup = F.arrow_udf(lookup_batches, "n_tokens long, known long, base double, coded double, rare array<struct<word: binary, times: long>>")
-    texts = documents.select("doc_id", "held_out", lookup("text").alias("found"))
-    # The sums over frequent words ride on a document's first row only.
-    parts = texts.select("doc_id", "held_out", "found", F.posexplode_outer("found.rare").alias("at", "item")).select(
-        "doc_id", "held_out", "item.word", "item.times",
-        *(F.when(F.coalesce("at", F.lit(0)) == 0, F.col(f"found.{c}")).otherwise(0).alias(f"_{c}") for c in ("n_tokens", "known", "base", "coded")),
+    lookup = F.arrow_udf(lookup_batches, "n_tokens long, known long, base double, coded double, words array<struct<word: binary, times: long>>, runs array<long>")
+    # Written with a number for each row, as ids can repeat or be missing.
+    texts = stored(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", lookup("text").alias("found")), "looked-up-texts")
+    by_word = texts.select("row", F.inline("found.words")).join(words, "word").select(
+        "row", F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("known"), (F.col("times") * F.col("base")).alias("base")
     )
-    joined = parts.join(coded, "word", "left")
-    times = F.coalesce("times", F.lit(0))
-    return joined.groupBy("doc_id", "held_out").agg(
-        F.sum("_n_tokens").alias("n_tokens"),
-        F.sum(F.col("_known") + F.when(F.col("n") > 0, times).otherwise(0)).alias("n_known"),
+    by_run = texts.select("row", F.explode("found.runs").alias("run")).join(runs.where(~often), "run").select("row", "coded")
+    own = texts.select("row", "doc_id", "held_out", "found.n_tokens", "found.known", "found.base", "found.coded")
+    parts = own.unionByName(by_word, allowMissingColumns=True).unionByName(by_run, allowMissingColumns=True)
+    return parts.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max("held_out").alias("held_out"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum("known").alias("n_known"),
         F.lit(trained).cast("long").alias("train_tokens"),
-        F.sum(F.col("_base") + times * F.coalesce("base", F.lit(0.0))).alias("base_score"),
-        F.sum(F.col("_coded") + times * F.coalesce("coded", F.lit(0.0))).alias("score"),
-    )
+        F.sum("base").alias("base_score"),
+        F.sum("coded").alias("score"),
+    ).drop("row")
