@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tramclock.operators import spatial
+from tramclock.operators import spatial, zones
 
 SQUARES = {1: (11.0, 43.0, 0.001), 2: (11.0, 43.0, 0.07), 3: (5.0, 40.0, 14.0), 4: (-170.0, -80.0, 150.0), 5: (11.25, 43.75, 0.5)}
 
@@ -35,3 +35,21 @@ def test_points_find_polygons_of_all_sizes(spark):
 def test_no_polygons(spark):
     points = spark.createDataFrame([(1, 11.0, 43.0)], "id long, x double, y double")
     assert spatial.containing_areas(points, areas(spark).where(F.lit(False))).count() == 0
+
+
+def test_zones_settle_in_few_passes(spark, monkeypatch):
+    passes = []
+    nearest = zones.nearest_zone
+    monkeypatch.setattr(zones, "nearest_zone", lambda centres: passes.append(1) or nearest(centres))
+    points = spark.range(3000).select(F.col("id").cast("string").alias("id"), F.rand(1).alias("x"), F.rand(2).alias("y")).localCheckpoint()
+    places = {r["id"]: (r["x"], r["y"]) for r in points.collect()}
+    members: dict[int, list] = {}
+    for row in zones.kmeans_zones(points, 12).collect():
+        members.setdefault(row["zone"], []).append(places[row["id"]])
+    assert set(members) == set(range(12)) and sum(map(len, members.values())) == 3000
+    means = {zone: (sum(x for x, _ in held) / len(held), sum(y for _, y in held) / len(held)) for zone, held in members.items()}
+    for zone, held in members.items():
+        for x, y in held:
+            squares = {z: (x - mx) ** 2 + (y - my) ** 2 for z, (mx, my) in means.items()}
+            assert squares[zone] <= min(squares.values()) * (1 + 1e-9)
+    assert len(passes) <= 12
