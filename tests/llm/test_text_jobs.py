@@ -97,6 +97,13 @@ def test_disclosing_terms_are_found_in_all_texts(spark):
     assert cleaned[100] == notes[100] and len(cleaned) == len(notes)
 
 
+def test_rare_entities_are_not_paired_with_terms(spark):
+    # Made-up addresses: each occurs once, two share a domain, and all have their kind in common.
+    rows = spark.createDataFrame([(i, f"note {i} a{i}@host{i // 2}.example.com") for i in range(6)], "doc_id long, text string")
+    holders = personal_data.found_spans(rows).where("pools IS NOT NULL")
+    assert [tuple(r) for r in personal_data.telling_pools(holders).collect()] == [("0", 6)]
+
+
 def test_fingerprints(spark, documents, no_documents):
     rows = documents.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("f")).collect()
     prints = {r.doc_id: r.f for r in rows}

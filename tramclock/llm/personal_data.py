@@ -129,15 +129,25 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("row_key")
 
 
+def telling_pools(holders: DataFrame) -> DataFrame:
+    """Each ``pool`` met in LEAST_CONTEXTS texts or more, with its ``entities``; in others no term can count as evidence."""
+    seen = holders.select("around", F.explode("pools").alias("pool")).groupBy("pool", "around").agg(F.count("*").alias("n"))
+    seen = seen.groupBy("pool").agg(F.sum("n").alias("entities"), F.count("*").alias("contexts"))
+    return seen.where(F.col("contexts") >= LEAST_CONTEXTS).select("pool", "entities")
+
+
 def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
     """Each ``term`` whose mutual information with a pool of entities, over whole documents, reaches the threshold."""
     holders = found.where("pools IS NOT NULL")
-    seen = holders.select(F.explode("pools").alias("pool")).groupBy("pool").agg(F.count("*").alias("entities"))
-    pairs = holders.select("around", "terms", F.explode("pools").alias("pool")).select("around", "pool", F.explode("terms").alias("term"))
+    # Most entities are rare. Only the pools that can tell anything are paired with terms, and only terms met there are counted.
+    seen = stored(telling_pools(holders), "entity-pools")
+    pools = probably_in(holders.select("around", "terms", F.explode("pools").alias("id")), seen.select(F.col("pool").alias("id")))
+    pairs = pools.select("around", F.col("id").alias("pool"), F.explode("terms").alias("term"))
     met = pairs.groupBy("pool", "term", "around").agg(F.count("*").alias("n"))
     met = met.groupBy("pool", "term").agg(F.sum("n").alias("both"), F.count("*").alias("contexts"))
     met = stored(met.where(F.col("contexts") >= LEAST_CONTEXTS), "entity-terms")
-    corpus = documents.select(F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("terms"))
+    corpus = probably_in(documents.select(F.explode(terms_of(F.col("text"))).alias("id")), met.select(F.col("term").alias("id")))
+    corpus = corpus.groupBy(F.col("id").alias("term")).agg(F.count("*").alias("terms"))
     size = documents.count()
     information = F.log(F.lit(size) / F.col("entities"))
     mutual = F.log(F.lit(size) * F.col("both") / F.col("entities") / F.col("terms"))
