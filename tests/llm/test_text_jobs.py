@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -208,6 +209,16 @@ def test_runs_do_not_depend_on_slices(monkeypatch):
     assert runs() == whole and len(whole) == sum(len(b" ".join(context_tree.words_of(t))) for t in texts)
 
 
+def test_long_texts_take_little_memory():
+    text = "x" * 10_000_000
+    tracemalloc.start()
+    try:
+        assert sum(len(run) for run, _ in context_tree.byte_runs([text])) == len(text) + 2
+        assert tracemalloc.get_traced_memory()[1] < 10 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_branches_stay_whole(monkeypatch):
     monkeypatch.setattr(context_tree, "BRANCHES", 4)
     run = np.repeat(np.arange(6), [1, 9, 2, 2, 1, 5]) << context_tree.BRANCH_BITS | np.arange(20)

@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -36,8 +37,10 @@ FREQUENT_RUNS = 2_000_000
 #: Distinct words that a task counts before it hands them on.
 COUNTED = 400_000
 #: Bytes, and distinct runs, that a task works on at once.
-SLICE = 1 << 22
+SLICE = 1 << 20
 BRANCHES = 1 << 19
+#: Runs that a task counts before it hands them on.
+COUNTED_RUNS = 1 << 22
 #: Bits of a run below the context that names its branch.
 BRANCH_BITS = 8 * (DEPTH + 1 - ROOT)
 #: The end of a text, coded as a word of its own. No word holds a line break.
@@ -57,13 +60,12 @@ def byte_runs(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndar
 
     def runs() -> tuple[np.ndarray, np.ndarray]:
         lengths = np.array([len(part) for part in parts])
-        codes = np.frombuffer(b"".join(parts), np.uint8)
-        run = codes[DEPTH:].astype(np.int64)
-        for back in range(1, DEPTH + 1):
-            run |= codes[DEPTH - back : len(codes) - back].astype(np.int64) << 8 * (DEPTH + 1 - back)
-        whole = np.ones(len(codes), bool)
-        whole[((np.cumsum(lengths) - lengths)[:, None] + np.arange(DEPTH)).ravel()] = False
-        return run[whole[DEPTH:]], np.repeat(owners, lengths - DEPTH)
+        # Eight bytes from every place on, read as one number: the context's DEPTH bytes, then the byte itself.
+        eight = np.ndarray(lengths.sum(), "<i8", b"".join([*parts, bytes(8)]), strides=(1,))
+        whole = np.ones(len(eight), bool)
+        whole[(np.cumsum(lengths)[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
+        eight = eight[whole]
+        return (eight & (1 << 8 * DEPTH) - 1) << 8 | eight >> 8 * DEPTH & 255, np.repeat(owners, lengths - DEPTH)
 
     parts, owners, size = [], [], 0
     for owner, text in enumerate(texts):
@@ -180,13 +182,30 @@ def branch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
 def run_counts(documents: DataFrame) -> DataFrame:
     """Every distinct run of ``documents`` (text, held_out) with its count in the training texts."""
 
+    def added_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        run, n = map(np.concatenate, zip(*counted))
+        order = np.argsort(run, kind="stable")
+        run = run[order]
+        first = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
+        return run[first], np.add.reduceat(n[order], first)
+
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted, size = [], 0
         for batch in batches:
             texts, held_out = batch.column("text"), batch.column("held_out")
             for learned, chosen in ((1, texts.filter(pc.invert(held_out))), (0, texts.filter(held_out))):
                 for run, _ in byte_runs(text.as_py() for text in chosen):
                     distinct, n = np.unique(run, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n * learned)], names=["run", "n"])
+                    counted.append((distinct, n * learned))
+                    size += len(distinct)
+                    if size >= COUNTED_RUNS:
+                        counted = [added_up(counted)]
+                        size = len(counted[0][0])
+                        if size >= COUNTED_RUNS // 2:
+                            yield pa.RecordBatch.from_arrays([*map(pa.array, counted[0])], names=["run", "n"])
+                            counted, size = [], 0
+        if counted:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, added_up(counted))], names=["run", "n"])
 
     return documents.select("text", "held_out").mapInArrow(count_batches, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
 
@@ -263,15 +282,17 @@ def score_documents(documents: DataFrame) -> DataFrame:
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     runs = stored(coded_runs(stored(run_counts(documents), "run-counts")), "coded-runs")
     often = frequent_runs(runs)
-    top_runs = runs.where(often).select("run", "coded").orderBy("run").toArrow()
+    top_runs = runs.where(often).select("run", "coded").toArrow()
     frequent = spark.sparkContext.broadcast((
         {w: (int(n > 0), b) for w, n, b in zip(*(top.column(c).to_pylist() for c in ("word", "n", "base")))},
-        np.append(top_runs.column("run").to_numpy(), -1), np.append(top_runs.column("coded").to_numpy(), 0.0),
+        # The last code, 0, is that of runs not found, whose place is -1.
+        top_runs.column("run").to_numpy(), np.append(top_runs.column("coded").to_numpy(), 0.0),
     ))
 
     def lookup_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Sums over each text's frequent words and runs, then its other words with their counts and its other runs."""
         known_words, known_runs, codes = frequent.value
+        places = pd.Index(known_runs)
         for texts in batches:
             sums, offsets, rare, times = [], [0], [], []
             for text in texts:
@@ -285,15 +306,13 @@ def score_documents(documents: DataFrame) -> DataFrame:
                         times.append(n)
                 offsets.append(len(rare))
                 sums.append((len(words), known, base))
-            coded, others, owners = np.zeros(len(texts)), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            coded, others, ends = np.zeros(len(texts)), [np.empty(0, np.int64)], np.zeros(len(texts) + 1, np.int32)
             for run, owner in byte_runs(text.as_py() for text in texts):
-                each, back = np.unique(run, return_inverse=True)
-                at = np.searchsorted(known_runs[:-1], each)
-                found = known_runs[at] == each
-                coded += np.bincount(owner, np.where(found, codes[at], 0)[back], len(texts))
-                others.append(run[~found[back]])
-                owners.append(owner[~found[back]])
-            ends = np.searchsorted(np.concatenate(owners), np.arange(len(texts) + 1)).astype(np.int32)
+                at = places.get_indexer(run)
+                coded += np.bincount(owner, codes[at], len(texts))
+                others.append(run[at < 0])
+                ends[1:] += np.bincount(owner[at < 0], minlength=len(texts))
+            ends = np.cumsum(ends, dtype=np.int32)
             listed = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(times, pa.int64())], names=["word", "times"])
             yield pa.StructArray.from_arrays(
                 [
@@ -306,10 +325,11 @@ def score_documents(documents: DataFrame) -> DataFrame:
     lookup = F.arrow_udf(lookup_batches, "n_tokens long, known long, base double, coded double, words array<struct<word: binary, times: long>>, runs array<long>")
     # Written with a number for each row, as ids can repeat or be missing.
     texts = stored(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", lookup("text").alias("found")), "looked-up-texts")
-    by_word = texts.select("row", F.inline("found.words")).join(words, "word").select(
+    # Each word and run has one row to join, so hashing these tables spares sorting the texts' many rows.
+    by_word = texts.select("row", F.inline("found.words")).join(words.hint("shuffle_hash"), "word").select(
         "row", F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("known"), (F.col("times") * F.col("base")).alias("base")
     )
-    by_run = texts.select("row", F.explode("found.runs").alias("run")).join(runs.where(~often), "run").select("row", "coded")
+    by_run = texts.select("row", F.explode("found.runs").alias("run")).join(runs.where(~often).hint("shuffle_hash"), "run").select("row", "coded")
     own = texts.select("row", "doc_id", "held_out", "found.n_tokens", "found.known", "found.base", "found.coded")
     parts = own.unionByName(by_word, allowMissingColumns=True).unionByName(by_run, allowMissingColumns=True)
     return parts.groupBy("row").agg(
