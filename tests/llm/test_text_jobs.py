@@ -105,6 +105,21 @@ def test_rare_entities_are_not_paired_with_terms(spark):
     assert [tuple(r) for r in personal_data.telling_pools(holders).collect()] == [("0", 6)]
 
 
+def test_places_of_terms_in_long_texts(spark):
+    text = "🙂 -- " + "one two, " * 100 + "Three 🙂 two"
+    rows = spark.createDataFrame([(1, text), (1, text), (2, "none"), (3, None), (4, "")], "doc_id long, text string")
+    found = personal_data.term_spans(rows, spark.createDataFrame([("two",), ("three",)], "term string"))
+    (row,) = found.collect()
+    assert sorted((s.start, s.end) for s in row.telling) == [m.span() for m in re.finditer("two|Three", text)]
+
+
+def test_contexts_of_terms(spark):
+    rows = [(1, ["a", "b"]), (1, ["a"]), (2, ["a", "b"]), (3, ["a"])]
+    holders = spark.createDataFrame([(around, terms, ["0"]) for around, terms in rows], "around long, terms array<string>, pools array<string>")
+    met = personal_data.met_terms(holders, spark.createDataFrame([("0", 4)], "pool string, entities long"))
+    assert sorted(map(tuple, met.collect())) == [("0", "a", 4, 3), ("0", "b", 2, 2)]
+
+
 def test_fingerprints(spark, documents, no_documents):
     rows = documents.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("f")).collect()
     prints = {r.doc_id: r.f for r in rows}

@@ -34,6 +34,8 @@ TERM = r"[\p{L}\p{N}]+"
 CONTEXT = 60
 #: Documents, copies counted once, in which a term must meet a pool of entities before their link counts as evidence.
 LEAST_CONTEXTS = 3
+#: A stretch of a text with up to 64 whole terms, and what stands around them.
+STRETCH = r"[^\p{L}\p{N}]*+(?:[\p{L}\p{N}]++[^\p{L}\p{N}]*+){1,64}+"
 #: Share of an entity's information at which a term discloses it.
 DISCLOSURE = 0.8
 SPAN = "struct<start: int, rank: int, end: int, value: string>"
@@ -136,15 +138,28 @@ def telling_pools(holders: DataFrame) -> DataFrame:
     return seen.where(F.col("contexts") >= LEAST_CONTEXTS).select("pool", "entities")
 
 
+def met_terms(holders: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each ``pool`` of ``seen`` and ``term`` with ``both``, the rows of ``holders`` that have both, and their ``contexts``.
+
+    A few other pools can be among them.
+
+    Most rows share their surroundings with no other. Each of those is a context of its own, so they are only counted.
+    """
+    copied = holders.groupBy("around").count().where("count > 1").select("around", F.lit(True).alias("copied"))
+    pools = holders.join(copied, "around", "left").select("around", "copied", "terms", F.explode("pools").alias("id"))
+    pools = probably_in(pools, seen.select(F.col("pool").alias("id")))
+    pairs = pools.select("around", "copied", F.col("id").alias("pool"), F.explode("terms").alias("term"))
+    alone = pairs.where("copied IS NULL").select("pool", "term", F.lit(1).cast("long").alias("n"))
+    copies = pairs.where("copied").groupBy("pool", "term", "around").agg(F.count("*").alias("n")).select("pool", "term", "n")
+    return alone.unionByName(copies).groupBy("pool", "term").agg(F.sum("n").alias("both"), F.count("*").alias("contexts"))
+
+
 def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
     """Each ``term`` whose mutual information with a pool of entities, over whole documents, reaches the threshold."""
     holders = found.where("pools IS NOT NULL")
     # Most entities are rare. Only the pools that can tell anything are paired with terms, and only terms met there are counted.
     seen = stored(telling_pools(holders), "entity-pools")
-    pools = probably_in(holders.select("around", "terms", F.explode("pools").alias("id")), seen.select(F.col("pool").alias("id")))
-    pairs = pools.select("around", F.col("id").alias("pool"), F.explode("terms").alias("term"))
-    met = pairs.groupBy("pool", "term", "around").agg(F.count("*").alias("n"))
-    met = met.groupBy("pool", "term").agg(F.sum("n").alias("both"), F.count("*").alias("contexts"))
+    met = met_terms(holders, seen)
     met = stored(met.where(F.col("contexts") >= LEAST_CONTEXTS), "entity-terms")
     corpus = probably_in(documents.select(F.explode(terms_of(F.col("text"))).alias("id")), met.select(F.col("term").alias("id")))
     corpus = corpus.groupBy(F.col("id").alias("term")).agg(F.count("*").alias("terms"))
@@ -155,14 +170,31 @@ def disclosing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
     return pairs.where((information > 0) & (mutual >= DISCLOSURE * information)).select("term").distinct()
 
 
+def stretches(text: Column) -> Column:
+    """The text cut into stretches, each with its place; without a term there is none."""
+
+    def add(held: Column, piece: Column) -> Column:
+        found = F.concat(held["found"], F.array(F.struct(held["at"].alias("at"), piece.alias("piece"))))
+        return F.struct((held["at"] + F.length(piece)).alias("at"), found.alias("found"))
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at: int, piece: string>>").alias("found"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(STRETCH), F.lit(0)), first, add, lambda held: held["found"])
+
+
 def term_spans(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every occurrence of ``terms`` in ``documents``: ``row_key`` and ``telling``, an array of spans."""
-    held = documents.select(row_key(), F.explode(terms_of(F.col("text"))).alias("id"))
-    held = probably_in(held, terms.withColumnRenamed("term", "id")).join(terms.withColumnRenamed("term", "id"), "id")
-    held = stored(held.groupBy(F.col("row_key").alias("id")).agg(F.collect_set("id").alias("terms")), "telling-terms")
-    texts = probably_in(documents.select(row_key().alias("id"), "text"), held.select("id")).join(held, "id")
-    spans = matches(F.col("text"), TERM, "term", lambda value: F.array_contains("terms", F.lower(value)))
-    return texts.select(F.col("id").alias("row_key"), spans.alias("telling")).dropDuplicates(["row_key"])
+    """Every occurrence of ``terms`` in ``documents``: ``row_key`` and ``telling``, an array of spans.
+
+    Whole texts stay where they are read; only the stretches that hold a term are joined.
+    """
+    terms = terms.withColumnRenamed("term", "id")
+    held = probably_in(documents.select(row_key(), F.explode(terms_of(F.col("text"))).alias("id")), terms).join(terms, "id")
+    held = stored(held.select(F.col("row_key").alias("id")).distinct(), "telling-rows")
+    texts = probably_in(documents.select(row_key().alias("id"), "text"), held)
+    pieces = texts.select(F.col("id").alias("row_key"), F.inline(stretches(F.col("text"))))
+    pieces = probably_in(pieces.select("*", F.explode(terms_of(F.col("piece"))).alias("id")), terms).join(terms, "id")
+    places = pieces.select("row_key", "at", F.inline(matches(F.col("piece"), TERM, "term", lambda value: F.lower(value) == F.col("id"))))
+    span = F.struct((F.col("start") + F.col("at")).alias("start"), "rank", (F.col("end") + F.col("at")).alias("end"), "value")
+    return places.groupBy("row_key").agg(F.collect_set(span).alias("telling"))
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
